@@ -138,7 +138,7 @@ def unit_interval(key, seed: int = 0) -> Column:
 def to_messages(df: DataFrame, name: str = "body") -> Column:
     """Each row as JSON text; NULL fields are left out, timestamps are ISO 8601."""
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
+                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "ignoreNullFields": "true"}
                      ).alias(name)
 
 
