@@ -81,3 +81,64 @@ SELECT CAST(NULL AS BIGINT) AS tripID, VendorID, tpep_pickup_datetime, tpep_drop
        {", ".join(_AMOUNTS)}
 FROM ins
 """
+
+STREAM_PASSENGERS_BY_LOCATION_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL})
+SELECT PULocationID, CAST(sum(passenger_count) AS BIGINT) AS passenger_count FROM dec GROUP BY PULocationID
+ORDER BY passenger_count DESC NULLS LAST
+"""
+
+STREAM_VENDOR_AVG_TOTAL_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL})
+SELECT VendorID, avg(total_amount) AS avg_amount FROM dec GROUP BY VendorID ORDER BY avg_amount DESC NULLS LAST
+"""
+
+STREAM_PAYMENT_TOTALS_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL})
+SELECT payment_type, sum(total_amount) AS total_amount, CAST(count(payment_type) AS BIGINT) AS payments
+FROM dec GROUP BY payment_type
+"""
+
+STREAM_VENDOR_DAILY_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL})
+SELECT VendorID, CAST(tpep_pickup_datetime AS DATE) AS date,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passenger, sum(trip_distance) AS total_distance,
+       sum(total_amount) AS total_amount
+FROM dec GROUP BY VendorID, CAST(tpep_pickup_datetime AS DATE) ORDER BY date NULLS FIRST
+"""
+
+STREAM_ROUTE_TRAFFIC_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL})
+SELECT PULocationID, DOLocationID, CAST(tpep_pickup_datetime AS DATE) AS date,
+       CAST(count(*) AS BIGINT) AS trips, CAST(count(passenger_count) AS BIGINT) AS passenger_count,
+       CAST(sum(passenger_count) AS BIGINT) AS passengers
+FROM dec GROUP BY PULocationID, DOLocationID, CAST(tpep_pickup_datetime AS DATE)
+"""
+
+STREAM_WINDOWED_PASSENGERS_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL}),
+w AS (SELECT PULocationID, time_bucket(INTERVAL '10 seconds', tpep_pickup_datetime) AS start, passenger_count
+      FROM dec WHERE tpep_pickup_datetime IS NOT NULL)
+SELECT PULocationID, start, start + INTERVAL '10 seconds' AS "end",
+       CAST(sum(passenger_count) AS BIGINT) AS passenger_count
+FROM w GROUP BY PULocationID, start ORDER BY start DESC, passenger_count DESC NULLS LAST
+"""
+
+STREAM_ZONE_LOOKUP_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL})
+SELECT d.sequenceNumber, d.PULocationID, d.DOLocationID,
+       pu.Borough AS PUBorough, pu.Zone AS PUZone, pu.service_zone AS PUService_Zone,
+       dz.Borough AS DOBorough, dz.Zone AS DOZone, dz.service_zone AS DOService_Zone,
+       d.passenger_count, d.total_amount
+FROM dec d JOIN taxi_zones pu ON pu.LocationID = d.PULocationID
+JOIN taxi_zones dz ON dz.LocationID = d.DOLocationID
+"""
+
+STREAM_LIVE_TABLE_SQL = f"""
+WITH dec AS ({DECODED_MESSAGES_SQL})
+SELECT PULocationID, CAST(sum(passenger_count) AS BIGINT) AS passenger_count FROM dec GROUP BY PULocationID
+"""
+
+STREAM_TABLE_COPY_SQL = """
+SELECT tripID, VendorID, tpep_pickup_datetime, PULocationID, total_amount FROM trips
+"""
