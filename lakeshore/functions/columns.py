@@ -98,8 +98,7 @@ def strip_brackets(text) -> Column:
 
 def null_text(text, marker: str = "null") -> Column:
     """The text, or NULL when it is the missing-value marker."""
-    text = _col(text)
-    return F.when(text == F.lit(marker), F.lit(None).cast("string")).otherwise(text)
+    return F.nullif(_col(text), F.lit(marker))
 
 
 def _typed(text: Column, kind: str, ts_format: str) -> Column:
@@ -110,19 +109,31 @@ def _typed(text: Column, kind: str, ts_format: str) -> Column:
     return text.try_cast(kind)
 
 
-def split_fields(text, fields: list[tuple[str, str]], sep: str = ",", missing: str = "null",
+def split_text(text, sep: str = ",") -> Column:
+    """Delimited text as an array of fields (the separator is a plain character)."""
+    return F.split(_col(text), "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1)
+
+
+def typed_fields(parts, fields: list[tuple[str, str]], missing: str = "null",
                  ts_format: str = TIMESTAMP_FORMAT) -> list[Column]:
-    """Split delimited text into typed columns, one per ``(name, type)``.
+    """Typed columns, one per ``(name, type)``, from an array of text fields.
 
     A missing field or the ``missing`` marker gives NULL; unreadable numbers
     and times give NULL. Fields past the declared ones are ignored.
     """
-    parts = F.split(_col(text), sep.replace("|", "\\|"), -1)
-    out = []
-    for i, (name, kind) in enumerate(fields):
-        raw = null_text(F.get(parts, i), missing)
-        out.append(_typed(raw, kind, ts_format).alias(name))
-    return out
+    parts = _col(parts)
+    return [_typed(null_text(F.get(parts, i), missing), kind, ts_format).alias(name)
+            for i, (name, kind) in enumerate(fields)]
+
+
+def split_fields(text, fields: list[tuple[str, str]], sep: str = ",", missing: str = "null",
+                 ts_format: str = TIMESTAMP_FORMAT) -> list[Column]:
+    """Split delimited text into typed columns in one expression per field.
+
+    Use ``split_text`` in a projection of its own, then ``typed_fields``, when
+    the text is long: the split then runs once per row instead of per field.
+    """
+    return typed_fields(split_text(text, sep), fields, missing, ts_format)
 
 
 def random_bucket(key, n: int = 100, seed: int = 5) -> Column:

@@ -39,18 +39,20 @@ def insert_trip_rows(spark: SparkSession, trips: DataFrame, rows: list[tuple], c
 def latest_corrections(decoded: DataFrame, keys: list[str] = MATCH_KEYS) -> DataFrame:
     """One source row per match key: the latest delivery (enqueued time, then sequence number).
 
-    Rows with a NULL key part are all kept. ``max_by`` aggregates partially on
+    Rows with a NULL key part are all kept. The latest row is the maximum of
+    a struct led by (enqueued time, sequence number); ties beyond those are
+    repeated deliveries of one message. The maximum aggregates partially on
     each executor, so a key delivered very many times is cheap.
     """
     typed = trips_from_messages(decoded)
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    cols = [c for c in typed.columns]
+    order = ["enqueuedTime", "sequenceNumber"]
+    rest = [c for c in typed.columns if c not in order]
     latest = (typed.filter(complete).groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
-                            F.struct("enqueuedTime", "sequenceNumber")).alias("_r"))
-              .select("_r.*"))
+              .agg(F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_r"))
+              .select(*[F.col(f"_r.{c}").alias(c) for c in typed.columns]))
     return latest.unionByName(typed.filter(~complete))
 
 

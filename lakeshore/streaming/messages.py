@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions import split_fields, strip_brackets
+from lakeshore.functions.columns import split_text, strip_brackets, typed_fields
 from lakeshore.sources.schemas import MESSAGE_FIELDS
 
 DECODED_COLUMNS = ["sequenceNumber", "enqueuedTime"] + [name for name, _ in MESSAGE_FIELDS]
 
 
 def decode_trip_messages(messages: DataFrame, carry: list[str] = ("sequenceNumber", "enqueuedTime")) -> DataFrame:
-    """Body bytes to seventeen typed trip fields; unreadable values become NULL, never an error."""
-    text = strip_brackets(F.col("body").cast("string"))
-    return messages.select(*carry, *split_fields(text, MESSAGE_FIELDS, ","))
+    """Body bytes to seventeen typed trip fields; unreadable values become NULL, never an error.
+
+    The body is split once, in a projection of its own, and the fields are
+    typed from that array.
+    """
+    parts = split_text(strip_brackets(F.col("body").cast("string")), ",")
+    return (messages.select(*carry, parts.alias("_fields"))
+            .select(*carry, *typed_fields("_fields", MESSAGE_FIELDS)))
 
 
 def trips_from_messages(decoded: DataFrame) -> DataFrame:
