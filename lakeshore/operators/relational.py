@@ -115,6 +115,9 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", partition_
     counts = ranged.groupBy("_pid", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *partition_by, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if not partition_by:
+        # One row per range partition: its size is bounded by the partition count.
+        offsets = F.broadcast(offsets)
     joined = local.join(offsets, ["_pid", *partition_by], "inner")
     return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
 

@@ -187,8 +187,7 @@ def revenue_by_location(fares: DataFrame, trips: DataFrame, strategy: str = "aut
     the distinct and the join share one shuffle. ``strategy="broadcast"``
     copies the fare half to every executor only if it is proven small.
     """
-    n = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = trips.select("tripID", "PULocationID").repartition(n, "tripID").distinct()
+    pairs = trips.select("tripID", "PULocationID").repartition("tripID").distinct()
     joined = join(pairs, fares.select("tripID", "total_amount"), "tripID", "inner", strategy)
     sums = joined.groupBy("PULocationID").agg(F.sum("total_amount").alias(name))
     return sums.orderBy(F.col(name).desc() if descending else F.col(name).asc())
