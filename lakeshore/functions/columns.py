@@ -91,6 +91,17 @@ def round_bucket(value, width: int = 100) -> Column:
     return F.round(_col(value) / F.lit(float(width)), 0)
 
 
+def clock_millis(text) -> Column:
+    """Milliseconds of a lap or stop time written ``m:ss.SSS`` or ``ss.SSS``; anything else is NULL."""
+    pattern = r"^(?:(\d+):)?(\d{1,2})\.(\d{3})$"
+    text = _col(text)
+    ok = text.rlike(pattern)
+    minutes = F.coalesce(F.regexp_extract(text, pattern, 1).try_cast("long"), F.lit(0))
+    seconds = F.regexp_extract(text, pattern, 2).try_cast("long")
+    millis = F.regexp_extract(text, pattern, 3).try_cast("long")
+    return F.when(ok, minutes * 60000 + seconds * 1000 + millis)
+
+
 def strip_brackets(text) -> Column:
     """Remove every ``[`` and ``]``; NULL stays NULL."""
     return F.translate(_col(text), "[]", "")

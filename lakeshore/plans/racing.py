@@ -157,7 +157,7 @@ def race_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_racing(spark, data_dir)
     zone = _presentation(spark)
     rr = race_results(t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"])
-    return create_table_as(spark, f"{zone}.race_results", rr)
+    return create_table_as(spark, f"{zone}.race_results", rr).orderBy(F.col("points").desc())
 
 
 def _race_results_rows(spark: SparkSession, data_dir: str) -> DataFrame:
