@@ -19,12 +19,9 @@ def cluster_trips(df: DataFrame, k: int = 3, seed: int = 1, features: list[str]
     is that mean, computed from the final assignment.
     """
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(df)
-    rows = assembled.cache()
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                       predictionCol="cluster").fit(rows)
-    finally:
-        rows.unpersist()
+    # KMeans persists its own vector instances for the iterations when its input is not cached.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+                   predictionCol="cluster").fit(assembled)
     assigned = model.transform(assembled).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"center_{c}") for c in features])
     return model, assigned.join(F.broadcast(centres), "cluster")

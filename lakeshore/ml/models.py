@@ -1,7 +1,7 @@
 """Trip-duration regression: one pipeline of encoders and a regressor, fitted on training rows.
 
 The label is the duration in seconds. Features are the pickup zone (indexed
-by frequency, then one-hot), the distance, five calendar parts and the rate
+by frequency, then one-hot), the distance, six calendar parts and the rate
 code. Encoders are fitted on training rows only; zones unseen in training map
 to an all-zero one-hot vector, so scoring never rejects a row. A row missing a
 numeric feature gets a NULL prediction.
@@ -48,13 +48,11 @@ def with_label(df: DataFrame) -> DataFrame:
 def fit(train: DataFrame, regressor) -> PipelineModel:
     """Fit the pipeline on training rows with every feature present.
 
-    The rows are cached for the regressor's passes over them and released after.
+    The regressors persist their own training instances for their passes over
+    the rows, so the input is not cached here.
     """
-    rows = with_label(train).dropna(subset=NUMERIC_FEATURES + ["PULocationID", "label"]).cache()
-    try:
-        return duration_pipeline(regressor).fit(rows)
-    finally:
-        rows.unpersist()
+    rows = with_label(train).dropna(subset=NUMERIC_FEATURES + ["PULocationID", "label"])
+    return duration_pipeline(regressor).fit(rows)
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str] = ("tripID", LABEL)) -> DataFrame:
