@@ -58,6 +58,18 @@ def create_table_as(spark: SparkSession, name: str, query: DataFrame, replace: b
     return spark.table(name)
 
 
+def define_view(spark: SparkSession, name: str, query: DataFrame | str) -> DataFrame:
+    """Name a frame or a SQL text as a session view, so later SQL and views can build on it."""
+    frame = spark.sql(query) if isinstance(query, str) else query
+    frame.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def read_files_sql(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Files queried by path in SQL (``SELECT * FROM parquet.`path```)."""
+    return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
+
+
 COLUMN_LIST = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("column_name", T.StringType()),

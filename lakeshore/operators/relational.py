@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,13 +61,15 @@ def count_rows(df: DataFrame, where: Column | None = None, name: str = "rows") -
     return df.agg(F.count(F.when(where, 1)).alias(name))
 
 
-def summarize(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
-    """Global min, max, mean, mean rounded half away from zero, and sum."""
-    c = F.col(column)
-    return df.agg(
-        F.min(c).alias(f"min_{prefix}"), F.max(c).alias(f"max_{prefix}"), F.avg(c).alias(f"avg_{prefix}"),
-        F.round(F.avg(c), 0).alias(f"rounded_avg"), F.sum(c).alias(f"sum_{prefix}"),
-    )
+def summarize(df: DataFrame, column: str, suffix: str | None = None) -> DataFrame:
+    """Global min, max, mean, mean rounded half away from zero, and sum of one column.
+
+    Columns are ``min_<suffix>``, ``max_<suffix>``, ``avg_<suffix>``, ``rounded_avg`` and
+    ``sum_<suffix>``; the suffix defaults to the column name. NULLs are ignored.
+    """
+    c, s = F.col(column), suffix or column
+    return df.agg(F.min(c).alias(f"min_{s}"), F.max(c).alias(f"max_{s}"), F.avg(c).alias(f"avg_{s}"),
+                  F.round(F.avg(c), 0).alias("rounded_avg"), F.sum(c).alias(f"sum_{s}"))
 
 
 def frequency(df: DataFrame, keys: list[str], name: str = "count", descending: bool = True) -> DataFrame:
@@ -145,3 +150,17 @@ def top_groups(df: DataFrame, key: str, value: str, k: int = 10, name: str = "to
     """The ``k`` keys with the largest summed value; ties go to the smaller key."""
     sums = df.groupBy(key).agg(F.sum(value).alias(name))
     return top_k(sums, F.col(name), k, [F.col(key).asc()])
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for several actions and always release it afterwards.
+
+    The cache is filled by the first action; if an executor is lost, Spark
+    recomputes the lost blocks from the frame's plan.
+    """
+    frame = df.cache()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

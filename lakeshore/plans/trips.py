@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import absolute, date_parts, duration_seconds, hour_bucket, round_bucket, speed, to_messages
 from lakeshore.operators.cleaning import conditional_mean, reconcile, recompute_total, rows_with_nulls
-from lakeshore.operators.relational import broadcast_if_small, frequency, join, representatives, top_groups, top_k
+from lakeshore.operators.relational import (broadcast_if_small, frequency, join, representatives, summarize,
+                                            top_groups, top_k)
 from lakeshore.session import new_work_dir, work_root
 from lakeshore.sinks import write_path
 from lakeshore.sources.files import read_table_file
@@ -160,9 +161,7 @@ def trips_per_payment_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_summary(trips: DataFrame) -> DataFrame:
-    c = F.col("total_amount")
-    return trips.agg(F.min(c).alias("min_total"), F.max(c).alias("max_total"), F.avg(c).alias("avg_total"),
-                     F.round(F.avg(c), 0).alias("rounded_avg"), F.sum(c).alias("sum_total"))
+    return summarize(trips, "total_amount", "total")
 
 
 def fare_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
