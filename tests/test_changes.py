@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import change_summary, delete, insert_rows, merge, update, upsert
-from lakeshore.operators.layout import cluster, compact, file_ranges, file_stats
+from lakeshore.operators.layout import cluster, compact, file_ranges
 from lakeshore.plans import changes_sql, retail, trip_changes
 from lakeshore.streaming import messages_sql
 from lakeshore.streaming.messages import decode_trip_messages

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.functions import clock_millis
 from lakeshore.plans import racing_detail, racing_detail_sql
