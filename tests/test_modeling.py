@@ -163,3 +163,5 @@ def test_model_compare(spark, data_root):
     assert rows["first_half"].holdout_rows == rows["second_half"].holdout_rows
     a, b = rows["first_half"].rmse, rows["second_half"].rmse
     assert abs(a - b) / max(a, b) <= 0.2
+    train, test = modeling.train_test(spark, f"{data_root}/sf0.01")
+    assert max(a, b) <= 0.7 * models.baseline_rmse(train, test).first()[0] * 1.05
