@@ -39,10 +39,13 @@ def insert_trip_rows(spark: SparkSession, trips: DataFrame, rows: list[tuple], c
 def latest_corrections(decoded: DataFrame, keys: list[str] = MATCH_KEYS) -> DataFrame:
     """One source row per match key: the latest delivery (enqueued time, then sequence number).
 
-    Rows with a NULL key part are all kept. The latest row is the maximum of
-    a struct led by (enqueued time, sequence number); ties beyond those are
-    repeated deliveries of one message. The maximum aggregates partially on
-    each executor, so a key delivered very many times is cheap.
+    Rows with a NULL key part never match, so each is kept as it is: a per-row
+    tag makes it a group of its own in the same aggregation (no filter runs
+    before it, which would re-parse the message body once per key column).
+    The latest row is the maximum of a struct led by (enqueued time, sequence
+    number); ties beyond those are repeated deliveries of one message. The
+    maximum aggregates partially on each executor, so a key delivered very
+    many times is cheap.
     """
     typed = trips_from_messages(decoded)
     complete = F.lit(True)
@@ -50,10 +53,10 @@ def latest_corrections(decoded: DataFrame, keys: list[str] = MATCH_KEYS) -> Data
         complete = complete & F.col(k).isNotNull()
     order = ["enqueuedTime", "sequenceNumber"]
     rest = [c for c in typed.columns if c not in order]
-    latest = (typed.filter(complete).groupBy(*keys)
-              .agg(F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_r"))
-              .select(*[F.col(f"_r.{c}").alias(c) for c in typed.columns]))
-    return latest.unionByName(typed.filter(~complete))
+    tagged = typed.withColumn("_single", F.when(~complete, F.monotonically_increasing_id()))
+    return (tagged.groupBy(*keys, "_single")
+            .agg(F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_r"))
+            .select(*[F.col(f"_r.{c}").alias(c) for c in typed.columns]))
 
 
 def merge_trip_corrections(trips: DataFrame, messages: DataFrame) -> DataFrame:
