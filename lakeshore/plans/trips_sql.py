@@ -5,12 +5,16 @@ answers do not depend on the session's time zone.
 """
 
 _PICKUP = "(tpep_pickup_datetime AT TIME ZONE 'UTC')"
+
+# The trip table with its two times as UTC wall-clock timestamps.
+TRIPS_UTC = ("(SELECT * REPLACE (tpep_pickup_datetime AT TIME ZONE 'UTC' AS tpep_pickup_datetime, "
+             "tpep_dropoff_datetime AT TIME ZONE 'UTC' AS tpep_dropoff_datetime) FROM trips)")
 _DROPOFF = "(tpep_dropoff_datetime AT TIME ZONE 'UTC')"
 
-TRIPS_CLEAN_SQL = """
+TRIPS_CLEAN_SQL = f"""
 WITH m AS (SELECT avg(fare_amount) AS m FROM trips WHERE fare_amount > 0 AND fare_amount <= 100),
 f AS (SELECT t.* REPLACE (CASE WHEN fare_amount > 100 THEN m.m ELSE fare_amount END AS fare_amount)
-      FROM trips t, m)
+      FROM {TRIPS_UTC} t, m)
 SELECT tripID, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
        RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
        mta_tax, tip_amount, tolls_amount, improvement_surcharge,
@@ -33,8 +37,8 @@ LEFT JOIN r ON r.reason = v.reason
 GROUP BY v.reason
 """
 
-NULL_TIME_TRIPS_SQL = """
-SELECT tripID, tpep_pickup_datetime, tpep_dropoff_datetime FROM trips
+NULL_TIME_TRIPS_SQL = f"""
+SELECT tripID, tpep_pickup_datetime, tpep_dropoff_datetime FROM {TRIPS_UTC}
 WHERE tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL
 """
 

@@ -4,6 +4,8 @@ Casts are guarded by full-match patterns because DuckDB reads '1.5' as the
 integer 2 and accepts one-digit clock fields, where the decoder yields NULL.
 """
 
+from lakeshore.plans.trips_sql import TRIPS_UTC
+
 
 def _int(x: str, kind: str = "INTEGER") -> str:
     return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS {kind}) END"
@@ -20,7 +22,7 @@ def _dbl(x: str) -> str:
 
 DECODED_MESSAGES_SQL = f"""
 WITH m AS (
-  SELECT sequenceNumber, enqueuedTime,
+  SELECT sequenceNumber, enqueuedTime AT TIME ZONE 'UTC' AS enqueuedTime,
          list_transform(string_split(replace(replace(decode(body), '[', ''), ']', ''), ','),
                         lambda x: nullif(x, 'null')) AS g
   FROM trip_messages)
@@ -69,9 +71,9 @@ upd AS (
          {", ".join(f"CASE WHEN s.present THEN s.{c} ELSE t.{c} END AS {c}" for c in ["passenger_count"])},
          t.trip_distance,
          {", ".join(f"CASE WHEN s.present THEN s.{c} ELSE t.{c} END AS {c}" for c in _CORRECTED[1:])}
-  FROM trips t LEFT JOIN (SELECT *, true AS present FROM latest) s ON {_KEY_MATCH}),
+  FROM {TRIPS_UTC} t LEFT JOIN (SELECT *, true AS present FROM latest) s ON {_KEY_MATCH}),
 ins AS (
-  SELECT * FROM latest s WHERE NOT EXISTS (SELECT 1 FROM trips t WHERE {_KEY_MATCH})
+  SELECT * FROM latest s WHERE NOT EXISTS (SELECT 1 FROM {TRIPS_UTC} t WHERE {_KEY_MATCH})
   UNION ALL
   SELECT * FROM src WHERE NOT ({_KEY_PRESENT}))
 SELECT * FROM upd
@@ -139,6 +141,6 @@ WITH dec AS ({DECODED_MESSAGES_SQL})
 SELECT PULocationID, CAST(sum(passenger_count) AS BIGINT) AS passenger_count FROM dec GROUP BY PULocationID
 """
 
-STREAM_TABLE_COPY_SQL = """
-SELECT tripID, VendorID, tpep_pickup_datetime, PULocationID, total_amount FROM trips
+STREAM_TABLE_COPY_SQL = f"""
+SELECT tripID, VendorID, tpep_pickup_datetime, PULocationID, total_amount FROM {TRIPS_UTC}
 """
