@@ -11,24 +11,34 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+# Zones this process created: only these may be dropped with their files.
+_CREATED_ZONES: set[tuple[str, str]] = set()
+
+
 def create_zone(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Create a database at a location if missing, and describe it."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION '{location}'")
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION '{location}'")
+        _CREATED_ZONES.add((name, location.rstrip("/")))
     return spark.sql(f"DESCRIBE DATABASE {_quote(name)}")
 
 
 def reset_zone(spark: SparkSession, name: str, location: str, protected: list[str] = ()) -> DataFrame:
     """Drop a zone with its tables and recreate it empty.
 
-    Dropping with CASCADE deletes the zone's managed files, so the location
-    must not contain, or lie inside, any ``protected`` folder (such as raw data).
+    Dropping with CASCADE deletes the zone's managed files, so only a zone this
+    process created at this location may be reset, and the location must not
+    contain, or lie inside, any ``protected`` folder (such as raw data).
     """
     loc = location.rstrip("/")
     for p in protected:
         p = p.rstrip("/")
         if loc == p or p.startswith(loc + "/") or loc.startswith(p + "/"):
             raise ValueError(f"zone location {location} overlaps protected folder {p}")
+    if spark.catalog.databaseExists(name) and (name, loc) not in _CREATED_ZONES:
+        raise ValueError(f"zone {name} at {location} was not created here; it is not dropped")
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)} CASCADE")
+    _CREATED_ZONES.discard((name, loc))
     return create_zone(spark, name, location)
 
 

@@ -62,8 +62,10 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] = ("tripID", LABE
     return out.select(*keep, pred.alias("prediction"))
 
 
-def save(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+def save(model: PipelineModel, path: str, replace: bool = False) -> str:
+    """Save a fitted pipeline; an existing folder is replaced only when ``replace`` asks for it."""
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(path)
     return path
 
 

@@ -114,7 +114,7 @@ def _cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of trips by distance, duration and fare; the fitted model is saved."""
     model, assigned = clustering.cluster_trips(_cluster_rows(spark, data_dir), 3, 1)
-    model.write().overwrite().save(new_work_dir(spark, "model_kmeans"))
+    model.write().save(new_work_dir(spark, "model_kmeans"))
     return assigned.select("tripID", "cluster", F.col("center_trip_distance").alias("center_distance"),
                            "center_duration", "center_fare")
 

@@ -25,7 +25,7 @@ def invoice_time(col: str = "InvoiceDate"):
     return F.try_to_timestamp(F.col(col), F.lit(INVOICE_DATE_FORMAT))
 
 
-def write_by_country(df: DataFrame, path: str, mode: str = "overwrite", spread: str = "InvoiceNo") -> str:
+def write_by_country(df: DataFrame, path: str, mode: str = "errorifexists", spread: str = "InvoiceNo") -> str:
     spread_for_partitions(df, ["Country"], [spread]).write.mode(mode).partitionBy("Country").parquet(path)
     return path
 
@@ -40,7 +40,7 @@ def customer_counts_job(spark: SparkSession, data_dir: str, table: str = "custom
     create_zone(spark, "retail", zone_location(spark, "retail"))
     path = f"{zone_location(spark, 'retail')}/{table}_files"
     counts = customer_counts(read_table_file(spark, data_dir, "invoice_lines"))
-    write_by_country(counts, path, spread="CustomerID")
+    write_by_country(counts, path, mode="overwrite", spread="CustomerID")
     register_table(spark, f"retail.{table}", path)
     return spark.table(f"retail.{table}").select("CustomerID", "Country", "total_orders")
 

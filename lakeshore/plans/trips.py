@@ -60,9 +60,13 @@ def clean_trips(trips: DataFrame, upper: float = 100, repair: bool = True, parts
 
 
 def clean_trips_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Clean the trip table and replace the cleaned Parquet folder."""
+    """Clean the trip table into a Parquet folder.
+
+    Without ``out``, the job's own folder in the work area is replaced on each
+    run; a folder given by the caller must not exist yet.
+    """
     path = out or f"{work_root(spark)}/trips_clean"
-    write_path(clean_trips(load_trips(spark, data_dir)), path)
+    write_path(clean_trips(load_trips(spark, data_dir)), path, mode="overwrite" if out is None else "errorifexists")
     return spark.read.parquet(path)
 
 

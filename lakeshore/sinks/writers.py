@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_path(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> str:
-    """Replace (or append to) a folder of files."""
+def write_path(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> str:
+    """Write a folder of files; ``mode`` may ask to replace or append to an existing one."""
     df.write.mode(mode).format(fmt).save(path)
     return path
 
@@ -31,21 +31,19 @@ def spread_for_partitions(df: DataFrame, partition_by: list[str], spread_by: lis
     return df.repartitionByRange(n, *[F.col(c) for c in partition_by + spread])
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists",
                       spread_by: list[str] | None = None) -> str:
     """One directory per partition value."""
     spread_for_partitions(df, partition_by, spread_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     return path
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None,
-                path: str | None = None) -> str:
-    """A catalog table; ``overwrite`` replaces it whole, ``error`` fails if present."""
+def write_table(df: DataFrame, name: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> str:
+    """A managed catalog table; ``overwrite`` replaces it whole, the default fails if it exists."""
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if path:
-        writer = writer.option("path", path)
     writer.saveAsTable(name)
     return name
 

@@ -4,9 +4,12 @@
 * ``complete``: every micro-batch writes the full result to a folder of its
   own, then the live table is switched to it in one catalog update, so a
   reader sees one whole batch's result, never a mix.
-* ``update``: every micro-batch writes its changed rows under its batch id (a
-  replayed batch rewrites the same folder); the current result is the latest
-  row per key.
+* ``update``: every micro-batch writes its changed rows under its batch id;
+  the current result is the latest row per key.
+
+Each attempt at a micro-batch writes a new ``attempt=<time>`` folder, so a
+batch replayed after a failure never deletes what an earlier attempt wrote;
+readers take the newest attempt.
 
 Every query runs with an ``availableNow`` trigger by default: it processes
 what has arrived, in as many micro-batches as the source limits ask for, and
@@ -15,6 +18,8 @@ stops. The checkpoint makes the next run continue where this one ended.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +70,8 @@ def run_complete(stream: DataFrame, root: str, checkpoint: str, table: str | Non
     Returns the folder of the newest complete result.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{root}/epoch={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(folder)
+        folder = f"{root}/epoch={batch_id:012d}/attempt={time.time_ns()}"
+        batch.write.parquet(folder)
         if table:
             _switch_table(batch.sparkSession, table, folder)
 
@@ -78,14 +83,15 @@ def run_complete(stream: DataFrame, root: str, checkpoint: str, table: str | Non
 def latest_complete(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete result written by ``run_complete`` (empty folders never count)."""
     epochs = spark.read.parquet(root)
-    newest = epochs.agg(F.max("epoch")).first()[0]
-    return epochs.filter(F.col("epoch") == newest).drop("epoch")
+    newest = epochs.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+    return (epochs.filter((F.col("epoch") == newest["epoch"]) & (F.col("attempt") == newest["attempt"]))
+            .drop("epoch", "attempt"))
 
 
 def run_update(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> str:
     """Keep every micro-batch's updated rows under its batch id."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
+        batch.write.parquet(f"{root}/batch={batch_id:012d}/attempt={time.time_ns()}")
 
     _run(stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(publish), trigger)
@@ -95,6 +101,6 @@ def run_update(stream: DataFrame, root: str, checkpoint: str, trigger: dict | No
 def current_from_updates(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The current result of an update-mode changelog: the latest row per key (NULL keys included)."""
     log = spark.read.parquet(root)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    values = [c for c in log.columns if c not in keys and c not in ("batch", "attempt")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("batch", "attempt")).alias("_v"))
     return latest.select(*keys, "_v.*")
