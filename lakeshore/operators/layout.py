@@ -82,10 +82,10 @@ def cluster(df: DataFrame, cols: list[str], dest: str, partition_by: list[str] |
     holds many rows across several tasks.
     """
     partition_by = partition_by or []
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = add_zorder_key(df, cols, "_z")
     order = [F.col(c) for c in partition_by] + [F.col("_z")]
-    laid = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_z")
+    ranged = keyed.repartitionByRange(num_partitions, *order) if num_partitions else keyed.repartitionByRange(*order)
+    laid = ranged.sortWithinPartitions(*order).drop("_z")
     writer = laid.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -111,11 +111,13 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", partition_
     bounds come from a sample and could differ between two computations).
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in partition_by]
     ensure_checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    # Without a fixed count, adaptive execution merges small ranges, so a small input does not
+    # become thousands of near-empty partitions on a large cluster.
+    ranged = df.repartitionByRange(num_partitions, *keys, *order) if num_partitions else \
+        df.repartitionByRange(*keys, *order)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid", *partition_by).orderBy(*order)))
     counts = ranged.groupBy("_pid", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

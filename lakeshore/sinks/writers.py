@@ -27,8 +27,9 @@ def spread_for_partitions(df: DataFrame, partition_by: list[str], spread_by: lis
     spread = spread_by or []
     if not spread:
         spread = [c for c in df.columns if c not in partition_by][:1]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c) for c in partition_by + spread])
+    cols = [F.col(c) for c in partition_by + spread]
+    # Without a fixed count, adaptive execution sizes the ranges from the data.
+    return df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists",
