@@ -129,12 +129,13 @@ def model_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_test(spark, data_dir)
     pickup = F.col("dropoff") - F.col("duration")
     cut = F.unix_timestamp(F.lit(HALF_YEAR).cast("timestamp"))
+    holdout = test.count()
     out = None
     for name, part in [("first_half", train.filter(pickup < cut)), ("second_half", train.filter(pickup >= cut))]:
         scored = models.score(models.fit(part, models.linear(100)), test)
         m = models.regression_metrics(scored).select(
             F.lit(name).alias("model"), F.lit(part.count()).cast("bigint").alias("train_rows"),
-            F.col("rows").alias("holdout_rows"), "rmse")
+            F.lit(holdout).cast("bigint").alias("holdout_rows"), "rmse")
         out = m if out is None else out.unionByName(m)
     return out
 

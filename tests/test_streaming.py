@@ -78,3 +78,27 @@ def test_windows_are_epoch_aligned_and_half_open(spark):
         "PULocationID", F.to_timestamp("t").alias("tpep_pickup_datetime"), "passenger_count")
     got = sorted((r.start.second, r.end.second, r.passenger_count) for r in A.windowed_passengers(df).collect())
     assert got == [(0, 10, 1), (10, 20, 2)]
+
+
+def test_update_and_complete_modes_continue_after_restart(spark, sf001, scratch):
+    from lakeshore.streaming.sinks import current_from_updates, run_update
+    staged = f"{scratch}/messages"
+    msgs = spark.read.parquet(f"{sf001}/trip_messages.parquet")
+    msgs.repartitionByRange(2, "sequenceNumber").write.parquet(staged)
+
+    def runs():
+        stream = jobs.message_stream(spark, staged, 1, None)
+        run_update(A.payment_totals(stream), f"{scratch}/changes", f"{scratch}/ckpt_update")
+        live = jobs.live_result(spark, A.passengers_by_location(jobs.message_stream(spark, staged, 1, None)),
+                                "restart_check", work=f"{scratch}/live")
+        return current_from_updates(spark, f"{scratch}/changes", ["payment_type"]), live
+
+    runs()
+    # A later delivery (a repeat of some messages) arrives; both queries continue from their checkpoints.
+    msgs.limit(300).write.mode("append").parquet(staged)
+    updated, live = runs()
+    everything = decode_trip_messages(spark.read.parquet(staged))
+    expected_pay = A.payment_totals(everything)
+    expected_live = A.passengers_by_location(everything)
+    assert_same_rows(spark_frame(updated.select(*expected_pay.columns)), spark_frame(expected_pay), rel=1e-9)
+    assert_same_rows(spark_frame(live), spark_frame(expected_live.select(*live.columns)), rel=1e-9)
