@@ -126,3 +126,39 @@ def test_events_by_date(spark, data_root, scratch):
         assert top[0] <= 0.02 * n
     again = events.with_date_and_device(src).select("event_id", "deviceId")
     assert out.select("event_id", "deviceId").exceptAll(again).count() == 0
+
+
+def test_remaining_landing_formats(spark, scratch):
+    # Small raw files written by hand; the values are made up for the test.
+    os.makedirs(f"{scratch}/constructors")
+    with open(f"{scratch}/constructors/c.json", "w") as fh:
+        fh.write('{"constructorId":1,"constructorRef":"mclaren","name":"McLaren","nationality":"British","url":"u"}\n'
+                 '{"constructorId":2,"constructorRef":"bmw","name":"BMW","nationality":"German","url":"u"}\n')
+    c = ingest.ingest(spark, "constructors", f"{scratch}/constructors", "test", "2021-03-28")
+    assert c.columns[:4] == ["constructor_id", "constructor_ref", "name", "nationality"] and c.count() == 2
+    assert {r.file_date for r in c.collect()} == {"2021-03-28"}
+
+    os.makedirs(f"{scratch}/results")
+    with open(f"{scratch}/results/r.json", "w") as fh:
+        fh.write(json.dumps({"resultId": 1, "raceId": 18, "driverId": 1, "constructorId": 1, "number": 22,
+                             "grid": 1, "position": 1, "positionText": "1", "positionOrder": 1, "points": 10,
+                             "laps": 58, "time": "1:34:50.616", "milliseconds": 5690616, "fastestLap": 39,
+                             "rank": 2, "fastestLapTime": "1:27.452", "fastestLapSpeed": "218.3",
+                             "statusId": 1}) + "\n")
+        fh.write(json.dumps({"resultId": 2, "raceId": 18, "driverId": 2, "constructorId": 2, "grid": 5,
+                             "position": None, "positionText": "R", "positionOrder": 20, "points": 0,
+                             "laps": 10, "time": "\\N", "fastestLap": None, "rank": None,
+                             "fastestLapTime": "\\N", "fastestLapSpeed": "\\N", "statusId": 4}) + "\n")
+    r = {x.result_id: x for x in ingest.ingest(spark, "results", f"{scratch}/results").collect()}
+    assert "statusId" not in r[1].asDict() and r[1].fastest_lap == 39 and r[1].points == 10.0
+    assert r[2].position is None and r[2].time == "\\N" and r[2].position_text == "R"
+
+    os.makedirs(f"{scratch}/qualifying")
+    for i in range(2):
+        with open(f"{scratch}/qualifying/qualifying_split_{i}.json", "w") as fh:
+            fh.write("[\n" + ",\n".join(json.dumps(
+                {"qualifyingId": 10 * i + j, "raceId": 18, "driverId": j, "constructorId": 1, "number": j,
+                 "position": j, "q1": "1:26.572", "q2": "\\N" if j else "", "q3": None}) for j in range(3))
+                + "\n]\n")
+    q = ingest.ingest(spark, "qualifying", f"{scratch}/qualifying").collect()
+    assert len(q) == 6 and {x.q2 for x in q} == {"", "\\N"} and all(x.q3 is None for x in q)
