@@ -201,6 +201,16 @@ def revenue_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_location(trips.select("tripID", "total_amount"), trips.select("tripID", "PULocationID"))
 
 
+def revenue_by_location_broadcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same revenue report with the fare half copied to every executor when it is proven small.
+
+    Above the row bound the join falls back to shuffling both halves, with the same result.
+    """
+    trips = load_trips(spark, data_dir)
+    return revenue_by_location(trips.select("tripID", "total_amount"), trips.select("tripID", "PULocationID"),
+                               strategy="broadcast")
+
+
 def top_absolute_fares(trips: DataFrame, k: int = 20) -> DataFrame:
     fares = trips.select("tripID", *FARE_PARTS, absolute("total_amount").alias("total_fare"))
     return top_k(fares, F.col("total_fare"), k, [F.col("tripID").asc()])

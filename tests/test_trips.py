@@ -22,6 +22,7 @@ CASES = [
     (trips.fare_summary_job, trips_sql.FARE_SUMMARY_SQL),
     (trips.distance_by_payment_job, trips_sql.DISTANCE_BY_PAYMENT_AND_FLAG_SQL),
     (trips.revenue_by_location_job, trips_sql.REVENUE_BY_PICKUP_LOCATION_SQL),
+    (trips.revenue_by_location_broadcast_job, trips_sql.REVENUE_BY_PICKUP_LOCATION_SQL),
     (trips.top_absolute_fares_job, trips_sql.TOP_ABSOLUTE_FARES_SQL),
     (trips.fare_buckets_job, trips_sql.FARE_BUCKETS_SQL),
     (trips.top_pickup_locations_job, trips_sql.TOP_PICKUP_LOCATIONS_SQL),
