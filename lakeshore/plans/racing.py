@@ -37,9 +37,9 @@ def race_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
     return join(r, c, "circuit_id", strategy="broadcast").drop("circuit_id")
 
 
-def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
-                 constructors: DataFrame, created_at: _dt.datetime | None = None) -> DataFrame:
-    """Every result with race, circuit, driver and team details, ordered by points.
+def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+                     constructors: DataFrame) -> DataFrame:
+    """Every result with race, circuit, driver and team details (no order, no load time).
 
     ``fastest_lap`` is the lap number on which the fastest lap was set.
     """
@@ -55,9 +55,15 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
     out = (join(res, rc, "race_id")
            .join(drv, "driver_id")
            .transform(lambda d: join(d, team, "constructor_id", strategy="broadcast")))
-    out = out.select("race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
-                     "driver_nationality", "team", "grid", "race_time", "points", "fastest_lap", "position")
-    return stamp(out, "created_date", created_at).orderBy(F.col("points").desc())
+    return out.select("race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
+                      "driver_nationality", "team", "grid", "race_time", "points", "fastest_lap", "position")
+
+
+def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+                 constructors: DataFrame, created_at: _dt.datetime | None = None) -> DataFrame:
+    """The race-results presentation rows, stamped with one creation time and ordered by points."""
+    rows = race_result_rows(results, races, circuits, drivers, constructors)
+    return stamp(rows, "created_date", created_at).orderBy(F.col("points").desc())
 
 
 def standings(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -162,7 +168,7 @@ def race_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _race_results_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_racing(spark, data_dir)
-    return race_results(t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"])
+    return race_result_rows(t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"])
 
 
 def driver_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
