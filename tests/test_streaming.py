@@ -102,3 +102,23 @@ def test_update_and_complete_modes_continue_after_restart(spark, sf001, scratch)
     expected_live = A.passengers_by_location(everything)
     assert_same_rows(spark_frame(updated.select(*expected_pay.columns)), spark_frame(expected_pay), rel=1e-9)
     assert_same_rows(spark_frame(live), spark_frame(expected_live.select(*live.columns)), rel=1e-9)
+
+
+def test_sliding_windows_count_a_row_in_each_window(spark):
+    rows = [("1", "2019-01-01 00:00:12", 3)]
+    df = spark.createDataFrame(rows, "PULocationID string, t string, passenger_count int").select(
+        "PULocationID", F.to_timestamp("t").alias("tpep_pickup_datetime"), "passenger_count")
+    got = sorted((r.start.second, r.end.second) for r in A.windowed_passengers(df, "10 seconds", "5 seconds")
+                 .collect())
+    assert got == [(5, 15), (10, 20)]
+
+
+def test_windows_with_a_watermark_equal_batch_when_nothing_is_late(spark, sf001, scratch):
+    from lakeshore.streaming.sinks import current_from_updates, run_update
+    staged = f"{scratch}/messages"
+    spark.read.parquet(f"{sf001}/trip_messages.parquet").repartitionByRange(3, "sequenceNumber").write.parquet(staged)
+    stream = A.windowed_passengers(jobs.message_stream(spark, staged, 1, None), watermark="1000 days")
+    run_update(stream, f"{scratch}/changes", f"{scratch}/ckpt")
+    got = current_from_updates(spark, f"{scratch}/changes", ["PULocationID", "start"])
+    expected = A.windowed_passengers(decode_trip_messages(spark.read.parquet(staged)))
+    assert_same_rows(spark_frame(got.select(*expected.columns)), spark_frame(expected), rel=1e-9)
