@@ -162,3 +162,29 @@ def test_remaining_landing_formats(spark, scratch):
                 + "\n]\n")
     q = ingest.ingest(spark, "qualifying", f"{scratch}/qualifying").collect()
     assert len(q) == 6 and {x.q2 for x in q} == {"", "\\N"} and all(x.q3 is None for x in q)
+
+
+def test_ingest_all_from_a_dated_delivery(spark, data_root, scratch):
+    from lakeshore.sources.feeds import delivery_paths
+    # A delivery folder in the landing formats, written from the sf0.001 tables by Spark.
+    src = f"{data_root}/sf0.001"
+    paths = delivery_paths(f"{scratch}/raw", "2021-03-21")
+    read = {f: spark.read.parquet(f"{src}/{f}.parquet") for f in FEED_ORDER}
+    read["circuits"].coalesce(1).write.option("header", True).csv(paths["circuits"])
+    read["races"].coalesce(1).write.option("header", True).csv(paths["races"])
+    read["lap_times"].repartition(3).write.csv(paths["lap_times"])
+    for feed in ["constructors", "drivers", "results"]:
+        read[feed].write.json(paths[feed])
+    for feed, parts in [("pit_stops", 1), ("qualifying", 2)]:
+        # One JSON array document per part file, each written by its own write.
+        rows = read[feed].select(F.to_json(F.struct(*read[feed].columns)).alias("j"))
+        for part in range(parts):
+            doc = rows.filter(F.pmod(F.xxhash64("j"), F.lit(parts)) == part).agg(
+                F.concat(F.lit("[\n"), F.array_join(F.collect_list("j"), ",\n"), F.lit("\n]")).alias("doc"))
+            doc.write.mode("append").text(paths[feed])
+    rows = {r.feed: r for r in ingest.ingest_all(spark, paths, "test", "2021-03-21").collect()}
+    assert all(r.status == "Success" for r in rows.values()) and list(rows) == FEED_ORDER
+    for feed in FEED_ORDER:
+        assert rows[feed].rows_loaded == read[feed].count()
+    processed = spark.table("processed.drivers")
+    assert {r.file_date for r in processed.select("file_date").distinct().collect()} == {"2021-03-21"}
