@@ -17,6 +17,7 @@ from lakeshore.catalog import create_table_as, create_zone
 from lakeshore.functions import combine_timestamp, full_name
 from lakeshore.operators.cleaning import stamp
 from lakeshore.operators.relational import join, keep_members, rank_rows
+from lakeshore.plans.ingest import ingest_all_job
 from lakeshore.session import zone_location
 from lakeshore.sources.files import read_table_file
 
@@ -28,37 +29,96 @@ def load_racing(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: read_table_file(spark, data_dir, n) for n in names}
 
 
-def race_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
-    """Races with their circuit's location; races with an unknown circuit drop out."""
-    r = races.select(
+def feed_results(results: DataFrame) -> DataFrame:
+    return results.select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+        F.col("constructorId").alias("constructor_id"), "grid", "points", "position",
+        F.col("time").alias("race_time"), F.col("fastestLap").alias("fastest_lap"))
+
+
+def feed_races(races: DataFrame) -> DataFrame:
+    return races.select(
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("name").alias("race_name"),
         combine_timestamp("date", "time").alias("race_date"), F.col("circuitId").alias("circuit_id"))
-    c = circuits.select(F.col("circuitId").alias("circuit_id"), F.col("location").alias("circuit_location"))
-    return join(r, c, "circuit_id", strategy="broadcast").drop("circuit_id")
 
 
-def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
-                     constructors: DataFrame) -> DataFrame:
-    """Every result with race, circuit, driver and team details (no order, no load time).
+def feed_circuits(circuits: DataFrame) -> DataFrame:
+    return circuits.select(F.col("circuitId").alias("circuit_id"), F.col("location").alias("circuit_location"))
 
-    ``fastest_lap`` is the lap number on which the fastest lap was set.
-    """
-    res = results.select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-        F.col("constructorId").alias("constructor_id"), "grid", "points", "position",
-        F.col("time").alias("race_time"), F.col("fastestLap").alias("fastest_lap"))
-    rc = race_circuits(races, circuits)
-    drv = drivers.select(
+
+def feed_drivers(drivers: DataFrame) -> DataFrame:
+    return drivers.select(
         F.col("driverId").alias("driver_id"), full_name("name").alias("driver_name"),
         F.col("number").alias("driver_number"), F.col("nationality").alias("driver_nationality"))
-    team = constructors.select(F.col("constructorId").alias("constructor_id"), F.col("name").alias("team"))
-    out = (join(res, rc, "race_id")
-           .join(drv, "driver_id")
-           .transform(lambda d: join(d, team, "constructor_id", strategy="broadcast")))
+
+
+def feed_teams(constructors: DataFrame) -> DataFrame:
+    return constructors.select(F.col("constructorId").alias("constructor_id"), F.col("name").alias("team"))
+
+
+def feed_parts(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+               constructors: DataFrame) -> dict[str, DataFrame]:
+    """The five racing tables as delivered, narrowed to the columns the presentation joins use."""
+    return {"results": feed_results(results), "races": feed_races(races), "circuits": feed_circuits(circuits),
+            "drivers": feed_drivers(drivers), "teams": feed_teams(constructors)}
+
+
+def processed_parts(spark: SparkSession, zone: str = "processed") -> dict[str, DataFrame]:
+    """The same narrowed frames read from the processed zone the loading jobs fill."""
+    t = {n: spark.table(f"{zone}.{n}") for n in ["results", "races", "circuits", "drivers", "constructors"]}
+    return {
+        "results": t["results"].select("race_id", "driver_id", "constructor_id", "grid", "points", "position",
+                                       F.col("time").alias("race_time"), "fastest_lap"),
+        "races": t["races"].select("race_id", "race_year", F.col("name").alias("race_name"),
+                                   F.col("race_timestamp").alias("race_date"), "circuit_id"),
+        "circuits": t["circuits"].select("circuit_id", F.col("location").alias("circuit_location")),
+        "drivers": t["drivers"].select("driver_id", F.col("name").alias("driver_name"),
+                                       F.col("number").alias("driver_number"),
+                                       F.col("nationality").alias("driver_nationality")),
+        "teams": t["constructors"].select("constructor_id", F.col("name").alias("team")),
+    }
+
+
+def circuits_of_races(parts: dict[str, DataFrame]) -> DataFrame:
+    """Races with their circuit's location; races with an unknown circuit drop out."""
+    return join(parts["races"], parts["circuits"], "circuit_id", strategy="broadcast").drop("circuit_id")
+
+
+def result_rows(parts: dict[str, DataFrame]) -> DataFrame:
+    """Every result with race, circuit, driver and team details (no order, no load time)."""
+    out = (join(parts["results"], circuits_of_races(parts), "race_id")
+           .join(parts["drivers"], "driver_id")
+           .transform(lambda d: join(d, parts["teams"], "constructor_id", strategy="broadcast")))
     return out.select("race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
                       "driver_nationality", "team", "grid", "race_time", "points", "fastest_lap", "position")
 
 
+def rescored_rows(parts: dict[str, DataFrame], cutoff: int = 10) -> DataFrame:
+    """Top-``cutoff`` finishes rescored on one scale: ``cutoff + 1 - position`` points."""
+    res = parts["results"].filter(F.col("position").between(1, cutoff)).select(
+        "race_id", "driver_id", "constructor_id", "position", "points")
+    out = (res.join(parts["drivers"].select("driver_id", "driver_name"), "driver_id")
+           .transform(lambda d: join(d, parts["teams"].withColumnRenamed("team", "team_name"), "constructor_id",
+                                     strategy="broadcast"))
+           .join(parts["races"].select("race_id", "race_year"), "race_id"))
+    return out.select("race_year", "team_name", "driver_name", "position", "points",
+                      (F.lit(cutoff + 1) - F.col("position")).cast("int").alias("calculated_points"))
+
+
+def race_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Races with their circuit's location, from the delivered tables."""
+    return circuits_of_races({"races": feed_races(races), "circuits": feed_circuits(circuits)})
+
+
+def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+                     constructors: DataFrame) -> DataFrame:
+    """Every result with race, circuit, driver and team details, from the delivered tables.
+
+    ``fastest_lap`` is the lap number on which the fastest lap was set.
+    """
+    return result_rows(feed_parts(results, races, circuits, drivers, constructors))
+
+
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
                  constructors: DataFrame, created_at: _dt.datetime | None = None) -> DataFrame:
     """The race-results presentation rows, stamped with one creation time and ordered by points."""
@@ -93,18 +153,10 @@ def constructor_standings(race_results_df: DataFrame) -> DataFrame:
 
 def calculated_results(results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame,
                        cutoff: int = 10) -> DataFrame:
-    """Top-``cutoff`` finishes rescored on one scale: ``cutoff + 1 - position`` points."""
-    res = results.filter(F.col("position").between(1, cutoff)).select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-        F.col("constructorId").alias("constructor_id"), "position", "points")
-    drv = drivers.select(F.col("driverId").alias("driver_id"), full_name("name").alias("driver_name"))
-    team = constructors.select(F.col("constructorId").alias("constructor_id"), F.col("name").alias("team_name"))
-    rc = races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
-    out = (res.join(drv, "driver_id")
-           .transform(lambda d: join(d, team, "constructor_id", strategy="broadcast"))
-           .join(rc, "race_id"))
-    return out.select("race_year", "team_name", "driver_name", "position", "points",
-                      (F.lit(cutoff + 1) - F.col("position")).cast("int").alias("calculated_points"))
+    """Top-``cutoff`` finishes rescored on one scale, from the delivered tables."""
+    parts = {"results": feed_results(results), "drivers": feed_drivers(drivers),
+             "teams": feed_teams(constructors), "races": feed_races(races)}
+    return rescored_rows(parts, cutoff)
 
 
 def _entity_totals(calc: DataFrame, entity: str, min_races: int) -> DataFrame:
@@ -210,5 +262,29 @@ def top_drivers_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders_by_year(_calc(spark, data_dir), "driver_name", 10, 50)
 
 
+def presentation_from_processed(spark: SparkSession, processed: str = "processed") -> DataFrame:
+    """Replace the four presentation tables from the processed zone; returns the driver standings.
+
+    This is the lake's transformation step: it runs after the loading jobs and
+    reads only what they wrote.
+    """
+    zone = _presentation(spark)
+    parts = processed_parts(spark, processed)
+    rows = result_rows(parts)
+    create_table_as(spark, f"{zone}.race_results", stamp(rows, "created_date").orderBy(F.col("points").desc()))
+    create_table_as(spark, f"{zone}.constructor_standings", constructor_standings(rows))
+    create_table_as(spark, f"{zone}.calculated_race_results", rescored_rows(parts))
+    return create_table_as(spark, f"{zone}.driver_standings", driver_standings(rows))
+
+
+def processed_driver_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all eight feeds into the processed zone, then build the presentation tables from it."""
+    status = ingest_all_job(spark, data_dir)
+    failed = status.filter(F.col("status") != "Success").limit(1).collect()
+    if failed:
+        raise RuntimeError(f"loading stopped at feed {failed[0].feed}: {failed[0].status}")
+    return presentation_from_processed(spark)
+
+
 def top_teams_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders_by_year(_calc(spark, data_dir), "team_name", 5, 100)

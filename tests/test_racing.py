@@ -51,3 +51,18 @@ def test_rank_ties_share_and_leave_gap(spark):
     out = rank_rows(df, [F.col("p").desc(), F.col("w").desc()], "rank", ["y"], num_partitions=3)
     got = {r.k: r["rank"] for r in out.collect()}
     assert got == {"d": 1, "a": 2, "b": 2, "c": 4, "e": 1, "f": 2}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_standings_from_the_processed_zone(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    check_against_sql(racing.processed_driver_standings_job(spark, data_dir), racing_sql.DRIVER_STANDINGS_SQL,
+                      data_dir)
+    check_against_sql(spark.table("presentation.constructor_standings"), racing_sql.CONSTRUCTOR_STANDINGS_SQL,
+                      data_dir)
+    check_against_sql(spark.table("presentation.calculated_race_results"),
+                      racing_sql.CALCULATED_RACE_RESULTS_SQL, data_dir)
+    direct = racing.race_result_rows(*[spark.read.parquet(f"{data_dir}/{n}.parquet") for n in
+                                       ["results", "races", "circuits", "drivers", "constructors"]])
+    from_zone = spark.table("presentation.race_results").drop("created_date")
+    assert direct.exceptAll(from_zone).count() == 0 and from_zone.exceptAll(direct).count() == 0
