@@ -72,3 +72,40 @@ def test_rank_is_range_partitioned_not_single_partition(spark):
 def test_message_body_is_split_once(spark, sf001):
     plan = plan_of(decode_trip_messages(spark.read.parquet(f"{sf001}/trip_messages.parquet")))
     assert len(re.findall(r"split\(translate", plan)) == 1
+
+
+def test_hot_keys_aggregate_partially_before_the_shuffle(spark, sf001):
+    from lakeshore.plans import trip_changes
+    msgs = spark.read.parquet(f"{sf001}/trip_messages.parquet")
+    latest = plan_of(trip_changes.latest_corrections(decode_trip_messages(msgs)))
+    assert "partial_max" in latest
+    reps = plan_of(trips.representative_trips_job(spark, sf001))
+    assert "partial_min_by" in reps
+
+
+def test_merge_keeps_the_target_on_the_splittable_side(spark, sf001):
+    from lakeshore.operators.changes import merge
+    t = trips.load_trips(spark, sf001)
+    src = t.limit(10)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(merge(t, src, ["tripID"], ["total_amount"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"SortMergeJoin LeftOuter", plan) and "FullOuter" not in plan
+
+
+def test_a_key_holding_a_third_of_rows(spark):
+    from lakeshore.operators.changes import merge
+    rows = [(7 if i % 3 == 0 else i, i) for i in range(3000)]
+    target = spark.createDataFrame(rows, "k long, v long")
+    source = spark.createDataFrame([(7, -1), (100000, 5)], "k long, v long")
+    out = merge(target, source, ["k"])
+    hot = sum(1 for k, _ in rows if k == 7)
+    assert hot > len(rows) // 3
+    assert out.count() == 3001
+    assert out.filter("k = 7 and v = -1").count() == hot
+    ranked = rank_rows(target, [F.col("k").asc()], "r")
+    assert ranked.filter("k = 7").select("r").distinct().collect()[0].r == 1 + target.filter("k < 7").count()
