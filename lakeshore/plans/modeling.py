@@ -25,14 +25,17 @@ HALF_YEAR = "2019-07-01 00:00:00"
 
 
 def features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready trips: typed columns, duration, calendar parts and the validity filter."""
     return feats.trip_features(read_table_file(spark, data_dir, "trips"))
 
 
 def correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each numeric feature with the duration, strongest positive first."""
     return feats.correlations(features_job(spark, data_dir), "duration", CORRELATION_COLUMNS)
 
 
 def category_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency indexes of the four categorical trip columns, one row per model-ready trip."""
     return feats.index_categories(features_job(spark, data_dir))
 
 
@@ -50,10 +53,12 @@ def feature_vectors(df: DataFrame) -> DataFrame:
 
 
 def feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot, assembled and unit-length feature vectors of the model-ready trips."""
     return feature_vectors(features_job(spark, data_dir))
 
 
 def label_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration replaced by its frequency rank, one row per model-ready trip."""
     return feats.index_label(features_job(spark, data_dir), "duration", "actuals")
 
 
@@ -77,14 +82,17 @@ def _fit_and_score(spark: SparkSession, data_dir: str, regressor, name: str) ->
 
 
 def linear_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit least squares of the duration on training rows, save it and score the test rows."""
     return _fit_and_score(spark, data_dir, models.linear(100), "linear")
 
 
 def elastic_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit penalised linear regression of the duration on training rows; score the test rows."""
     return _fit_and_score(spark, data_dir, models.linear(10, 0.3, 0.8), "elastic_net")
 
 
 def forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a random-forest regression of the duration on training rows; score the test rows."""
     return _fit_and_score(spark, data_dir, models.forest(30, 3), "forest")
 
 
@@ -100,10 +108,12 @@ def metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closest_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen distinct truncated (actual, predicted) durations with the least error."""
     return models.closest_predictions(linear_model_job(spark, data_dir), 15)
 
 
 def residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted value and residual of every test row of the linear model."""
     return models.residuals(linear_model_job(spark, data_dir))
 
 
@@ -120,6 +130,7 @@ def clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette (squared Euclidean) of the three-cluster trip clustering."""
     _, assigned = clustering.cluster_trips(_cluster_rows(spark, data_dir), 3, 1)
     return clustering.silhouette(assigned)
 

@@ -206,6 +206,7 @@ def _calc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def race_circuits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races with the location of their circuit."""
     t = load_racing(spark, data_dir)
     return race_circuits(t["races"], t["circuits"])
 
@@ -243,22 +244,27 @@ def calculated_race_results_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dominant_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers with at least 50 top-ten finishes in 2001-2020, best mean rescored points first."""
     return dominance(_calc(spark, data_dir), "driver_name", 50, (2001, 2020))
 
 
 def dominant_teams_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams with at least 100 top-ten finishes, best mean rescored points first."""
     return dominance(_calc(spark, data_dir), "team_name", 100)
 
 
 def dominant_driver_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time rank of drivers by mean rescored points, at least 50 top-ten finishes."""
     return dominance_rank(_calc(spark, data_dir), "driver_name", 50, "driver_rank")
 
 
 def dominant_team_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time rank of teams by mean rescored points, at least 100 top-ten finishes."""
     return dominance_rank(_calc(spark, data_dir), "team_name", 100, "team_rank")
 
 
 def top_drivers_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-by-year rescored points of the ten all-time dominant drivers."""
     return leaders_by_year(_calc(spark, data_dir), "driver_name", 10, 50)
 
 
@@ -287,4 +293,5 @@ def processed_driver_standings_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def top_teams_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-by-year rescored points of the five all-time dominant teams."""
     return leaders_by_year(_calc(spark, data_dir), "team_name", 5, 100)

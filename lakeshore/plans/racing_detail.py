@@ -52,12 +52,15 @@ def qualifying_times(qualifying: DataFrame) -> DataFrame:
 
 
 def driver_race_pace_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap pace per driver in each race, ranked within the race."""
     return driver_race_pace(read_table_file(spark, data_dir, "lap_times"))
 
 
 def pit_stop_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit stops per driver in each race."""
     return pit_stop_summary(read_table_file(spark, data_dir, "pit_stops"))
 
 
 def qualifying_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying session times in milliseconds and the rank of the best within the race."""
     return qualifying_times(read_table_file(spark, data_dir, "qualifying"))

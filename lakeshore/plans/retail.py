@@ -68,6 +68,7 @@ def customer_counts_merge(lines: DataFrame, cutoff: str = "2018-12-01 00:00:00")
 
 
 def customer_counts_merge_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Counts before 2018-12-01 with the later lines' counts added; written by Country."""
     path = out or new_work_dir(spark, "customer_counts_merged")
     merged = customer_counts_merge(read_table_file(spark, data_dir, "invoice_lines"))
     write_by_country(merged, path, mode="errorifexists", spread="CustomerID")

@@ -67,6 +67,7 @@ def merge_trip_corrections(trips: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def merge_corrections_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """New version of the trip table with re-sent trips from the message log merged in."""
     trips = read_table_file(spark, data_dir, "trips")
     messages = read_table_file(spark, data_dir, "trip_messages")
     return _write_version(spark, merge_trip_corrections(trips, messages), "trips_merged", out)
@@ -83,12 +84,14 @@ def drop_single_passenger(trips: DataFrame) -> DataFrame:
 
 
 def update_where_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """New version of the trip table with every N store-and-forward flag set to Y."""
     trips = read_table_file(spark, data_dir, "trips")
     version = _write_version(spark, flag_forwarded(trips), "trips_updated", out)
     return version.select("tripID", "store_and_fwd_flag", "passenger_count", "total_amount")
 
 
 def delete_where_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """New version of the trip table without single-passenger trips."""
     trips = read_table_file(spark, data_dir, "trips")
     version = _write_version(spark, drop_single_passenger(trips), "trips_deleted", out)
     return version.select("tripID", "passenger_count", "store_and_fwd_flag", "total_amount")
@@ -112,6 +115,7 @@ def zorder_trips(spark: SparkSession, trips: DataFrame, dest: str | None = None,
 
 
 def zorder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips stored by pickup zone and clustered by payment type, read back."""
     out = zorder_trips(spark, read_table_file(spark, data_dir, "trips"))
     return out.select("tripID", "PULocationID", "payment_type", "total_amount")
 

@@ -50,12 +50,15 @@ def country_revenue(lines: DataFrame) -> DataFrame:
 
 
 def borough_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fares and totals per pickup borough."""
     return borough_revenue(read_table_file(spark, data_dir, "trips"), read_table_file(spark, data_dir, "taxi_zones"))
 
 
 def zone_hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and passengers per pickup zone and four-hour band."""
     return zone_hourly_demand(read_table_file(spark, data_dir, "trips"))
 
 
 def country_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and cancellations per country."""
     return country_revenue(read_table_file(spark, data_dir, "invoice_lines"))

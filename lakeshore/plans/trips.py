@@ -76,10 +76,12 @@ def reconcile_cleaning(trips: DataFrame) -> DataFrame:
 
 
 def reconcile_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per cleaning outcome; the counts add up to the input."""
     return reconcile_cleaning(load_trips(spark, data_dir))
 
 
 def null_time_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips missing a pickup or drop-off time."""
     return rows_with_nulls(load_trips(spark, data_dir), TIME_COLUMNS).select("tripID", *TIME_COLUMNS)
 
 
@@ -91,6 +93,7 @@ def zero_passenger_split(trips: DataFrame) -> DataFrame:
 
 
 def zero_passenger_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a known passenger count labelled zero or nonzero."""
     return zero_passenger_split(load_trips(spark, data_dir))
 
 
@@ -102,10 +105,12 @@ def fare_outlier_repair(trips: DataFrame, upper: float = 100) -> DataFrame:
 
 
 def fare_outlier_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares above 100 replaced by the mean of fares up to 100, original kept."""
     return fare_outlier_repair(load_trips(spark, data_dir))
 
 
 def total_recompute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's stored total beside the total recomputed from its parts."""
     trips = load_trips(spark, data_dir)
     out = recompute_total(trips, FARE_PARTS, "recomputed_total")
     return out.select("tripID", "total_amount", "recomputed_total")
@@ -122,6 +127,7 @@ def trip_date_parts(trips: DataFrame) -> DataFrame:
 
 
 def trip_date_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar and clock parts of each trip's pickup time."""
     return trip_date_parts(load_trips(spark, data_dir))
 
 
@@ -131,6 +137,7 @@ def trips_by_hour_bucket(trips: DataFrame, width: int = 4, labels: list[str] | N
 
 
 def trips_by_hour_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per four-hour band of the pickup time."""
     return trips_by_hour_bucket(load_trips(spark, data_dir))
 
 
@@ -141,6 +148,7 @@ def trip_speed(trips: DataFrame) -> DataFrame:
 
 
 def trip_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration in seconds and mean speed in miles per hour of each trip."""
     return trip_speed(load_trips(spark, data_dir))
 
 
@@ -157,10 +165,12 @@ def trips_for_location(trips: DataFrame, location: int = 132, vendor: int = 2) -
 
 
 def trips_for_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips picked up in zone 132 and trips of vendor 2."""
     return trips_for_location(load_trips(spark, data_dir))
 
 
 def trips_per_payment_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per payment type, most frequent first."""
     return frequency(load_trips(spark, data_dir), ["payment_type"], "trips")
 
 
@@ -169,6 +179,7 @@ def fare_summary(trips: DataFrame) -> DataFrame:
 
 
 def fare_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum, mean, rounded mean and sum of trip totals."""
     return fare_summary(load_trips(spark, data_dir))
 
 
@@ -179,6 +190,7 @@ def distance_by_payment(trips: DataFrame, above: float = 2) -> DataFrame:
 
 
 def distance_by_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of trips over two miles per payment type and store-and-forward flag."""
     return distance_by_payment(load_trips(spark, data_dir))
 
 
@@ -197,6 +209,7 @@ def revenue_by_location(fares: DataFrame, trips: DataFrame, strategy: str = "aut
 
 
 def revenue_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares joined to trips on the trip id and summed per pickup zone, highest first."""
     trips = load_trips(spark, data_dir)
     return revenue_by_location(trips.select("tripID", "total_amount"), trips.select("tripID", "PULocationID"))
 
@@ -217,6 +230,7 @@ def top_absolute_fares(trips: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_absolute_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty trips with the largest absolute total."""
     return top_absolute_fares(load_trips(spark, data_dir))
 
 
@@ -227,10 +241,12 @@ def fare_buckets(trips: DataFrame, width: int = 100, minimum: float = 1) -> Data
 
 
 def fare_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute totals of at least 1 with their hundreds bucket."""
     return fare_buckets(load_trips(spark, data_dir))
 
 
 def top_pickup_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pickup zones with the largest summed totals."""
     return top_groups(load_trips(spark, data_dir), "PULocationID", "total_amount", 10, "total")
 
 
@@ -257,6 +273,7 @@ def enrich_zones(trips: DataFrame, zones: DataFrame, pu: str = "PULocationID", d
 
 
 def trip_zone_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with pickup and drop-off borough, zone and service zone."""
     trips = load_trips(spark, data_dir).select("tripID", "PULocationID", "DOLocationID")
     zones = read_table_file(spark, data_dir, "taxi_zones")
     return enrich_zones(trips, zones).select(
@@ -265,6 +282,7 @@ def trip_zone_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def representative_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first trip of each of the ten smallest rate codes."""
     trips = load_trips(spark, data_dir)
     return representatives(trips, "RatecodeID", "tripID", ["tripID", "trip_distance", "total_amount"], 10)
 

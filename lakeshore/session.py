@@ -25,12 +25,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lakeshore",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "lakeshore",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``master`` and ``shuffle_partitions`` are set only when given, so a session
+    started by spark-submit keeps the cluster's own master and sizing.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -88,12 +88,14 @@ def live_passengers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals and payment counts per payment type over the message stream."""
     stream = A.payment_totals(message_stream(spark, data_dir))
     return updated_result(spark, stream, "payment_totals", ["payment_type"]).select(
         "payment_type", "total_amount", "payments")
 
 
 def route_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and passengers per route and pickup day over the message stream."""
     stream = A.route_traffic(message_stream(spark, data_dir))
     keys = ["PULocationID", "DOLocationID", "date"]
     return updated_result(spark, stream, "route_traffic", keys).select(
@@ -121,6 +123,7 @@ def replicate(spark: SparkSession, source_dir: str, table: str, path: str, check
 
 
 def table_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate the trip table into a new replica table as a stream, exactly once."""
     create_zone(spark, "replica", zone_location(spark, "replica"))
     work = new_work_dir(spark, "stream_trips_copy")
     # A fresh replica: forget any earlier catalog entry (external table, so no files are touched).

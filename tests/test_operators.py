@@ -125,3 +125,12 @@ def test_views_and_zones(spark, scratch):
         catalog.reset_zone(spark, "scratch_zone", scratch, protected=[f"{scratch}/raw"])
     spark.range(4).write.parquet(f"{scratch}/files")
     assert catalog.read_files_sql(spark, f"{scratch}/files").count() == 4
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, scratch, capsys):
+    from lakeshore.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert "racing.driver_standings_job" in jobs and "streaming.jobs.vendor_daily_job" in jobs
+    assert main(["list"]) == 0 and "trips.fare_summary_job" in capsys.readouterr().out
+    assert main(["trips.fare_summary_job", sf001, "--out", f"{scratch}/summary"]) == 0
+    assert spark.read.parquet(f"{scratch}/summary").count() == 1
