@@ -188,3 +188,8 @@ def test_ingest_all_from_a_dated_delivery(spark, data_root, scratch):
         assert rows[feed].rows_loaded == read[feed].count()
     processed = spark.table("processed.drivers")
     assert {r.file_date for r in processed.select("file_date").distinct().collect()} == {"2021-03-21"}
+    # The same delivery declared as typed external tables in its landing formats, read in place.
+    desc = ingest.declare_raw_tables(spark, paths)
+    assert desc.filter("table_name = 'lap_times'").count() == 6
+    for feed in FEED_ORDER:
+        assert spark.table(f"raw.{feed}").count() == read[feed].count()
