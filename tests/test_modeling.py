@@ -165,3 +165,12 @@ def test_model_compare(spark, data_root):
     assert abs(a - b) / max(a, b) <= 0.2
     train, test = modeling.train_test(spark, f"{data_root}/sf0.01")
     assert max(a, b) <= 0.7 * models.baseline_rmse(train, test).first()[0] * 1.05
+
+
+def test_feature_vectors_have_unit_length(spark, data_root):
+    out = modeling.feature_vectors_job(spark, f"{data_root}/sf0.01")
+    sizes = out.select(F.size("features").alias("n")).distinct().collect()
+    assert len(sizes) == 1
+    norms = out.select(F.aggregate("normalized", F.lit(0.0), lambda acc, x: acc + x * x).alias("sq")).filter(
+        ~F.isnan("sq")).agg(F.min("sq"), F.max("sq"), F.count(F.lit(1))).first()
+    assert norms[2] > 0 and abs(norms[0] - 1) < 1e-9 and abs(norms[1] - 1) < 1e-9
