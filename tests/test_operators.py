@@ -134,3 +134,19 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, scratch, capsys):
     assert main(["list"]) == 0 and "trips.fare_summary_job" in capsys.readouterr().out
     assert main(["trips.fare_summary_job", sf001, "--out", f"{scratch}/summary"]) == 0
     assert spark.read.parquet(f"{scratch}/summary").count() == 1
+
+
+def test_jdbc_reader_needs_exactly_one_of_table_or_query(spark):
+    from lakeshore.sources.jdbc import read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none:test", table="t", query="select 1")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none:test")
+
+
+def test_reset_zone_refuses_a_zone_made_elsewhere(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS foreign_zone LOCATION '{scratch}/foreign'")
+    spark.range(2).write.saveAsTable("foreign_zone.keep")
+    with pytest.raises(ValueError):
+        catalog.reset_zone(spark, "foreign_zone", f"{scratch}/foreign")
+    assert spark.table("foreign_zone.keep").count() == 2
