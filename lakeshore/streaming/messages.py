@@ -17,13 +17,15 @@ from lakeshore.sources.schemas import MESSAGE_FIELDS
 DECODED_COLUMNS = ["sequenceNumber", "enqueuedTime"] + [name for name, _ in MESSAGE_FIELDS]
 
 
-def decode_trip_messages(messages: DataFrame, carry: list[str] = ("sequenceNumber", "enqueuedTime")) -> DataFrame:
+def decode_trip_messages(messages: DataFrame, carry: list[str] = ("sequenceNumber", "enqueuedTime"),
+                         body: str = "body") -> DataFrame:
     """Body bytes to seventeen typed trip fields; unreadable values become NULL, never an error.
 
     The body is split once, in a projection of its own, and the fields are
-    typed from that array.
+    typed from that array. ``body`` names the payload column (``value`` for a
+    Kafka source), and ``carry`` the delivery columns kept beside the fields.
     """
-    parts = split_text(strip_brackets(F.col("body").cast("string")), ",")
+    parts = split_text(strip_brackets(F.col(body).cast("string")), ",")
     return (messages.select(*carry, parts.alias("_fields"))
             .select(*carry, *typed_fields("_fields", MESSAGE_FIELDS)))
 

@@ -122,3 +122,11 @@ def test_windows_with_a_watermark_equal_batch_when_nothing_is_late(spark, sf001,
     got = current_from_updates(spark, f"{scratch}/changes", ["PULocationID", "start"])
     expected = A.windowed_passengers(decode_trip_messages(spark.read.parquet(staged)))
     assert_same_rows(spark_frame(got.select(*expected.columns)), spark_frame(expected), rel=1e-9)
+
+
+def test_decoder_reads_any_payload_column(spark):
+    # A made-up record shaped like a Kafka message (payload in `value`).
+    df = spark.createDataFrame([(5, b"[2,2019-01-01 00:00:01,2019-01-01 00:10:00,1,1.5,1,N,186,7,1,9,0,0,0,0,0,9]")],
+                               "offset long, value binary")
+    row = decode_trip_messages(df, carry=["offset"], body="value").first()
+    assert row.offset == 5 and row.PULocationID == "186" and row.total_amount == 9.0
