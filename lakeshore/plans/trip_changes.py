@@ -111,7 +111,8 @@ def zorder_trips(spark: SparkSession, trips: DataFrame, dest: str | None = None,
     """Store trips partitioned by pickup zone and clustered by payment type inside each zone."""
     dest = dest or new_work_dir(spark, "trips_zorder")
     cluster(trips, list(cluster_by), dest, list(partition_by), rows_per_file)
-    return spark.read.parquet(dest)
+    # Read back with the table's own schema, so partition columns keep their types.
+    return spark.read.schema(trips.schema).parquet(dest)
 
 
 def zorder_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,10 @@ def file_stats_job(spark: SparkSession, data_dir: str, out: str | None = None) -
     path = out or new_work_dir(spark, "trips_by_zone")
     trips = read_table_file(spark, data_dir, "trips")
     write_partitioned(trips, path, ["PULocationID"], mode="errorifexists", spread_by=["tripID"])
-    return file_stats(spark, path, "PULocationID").select("PULocationID", "files", "bytes", "rows")
+    stats = file_stats(spark, path, "PULocationID")
+    # Partition values are read back from folder names; give the column the table's own type again.
+    zone_type = dict(trips.dtypes)["PULocationID"]
+    return stats.select(F.col("PULocationID").cast(zone_type).alias("PULocationID"), "files", "bytes", "rows")
 
 
 def audit_changes(before: DataFrame, after: DataFrame, keys: list[str] = ("tripID",)) -> DataFrame:
