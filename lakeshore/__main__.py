@@ -22,6 +22,7 @@ JOB_MODULES = ["plans.events", "plans.ingest", "plans.modeling", "plans.racing",
 
 
 def available_jobs() -> dict[str, object]:
+    """Every ``<module>.<name>_job`` function of the job modules, by name."""
     jobs = {}
     for name in JOB_MODULES:
         module = importlib.import_module(f"lakeshore.{name}")
@@ -33,6 +34,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and write or show its result."""
     parser = argparse.ArgumentParser(prog="lakeshore", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job name, or 'list' to print the available jobs")
     parser.add_argument("data_dir", nargs="?", help="folder holding the <table>.parquet inputs")

@@ -83,6 +83,7 @@ def event_date(ts) -> Column:
 
 
 def absolute(c) -> Column:
+    """Absolute value (negative totals, such as refunds, turned positive)."""
     return F.abs(_col(c))
 
 

@@ -117,5 +117,6 @@ def split_label(key: str = "tripID", weights: tuple[float, ...] = (0.7, 0.3),
 
 def split(df: DataFrame, weights: tuple[float, ...] = (0.7, 0.3), seed: int = 42,
           key: str = "tripID") -> list[DataFrame]:
+    """The frame cut into disjoint sets by ``split_label`` weights, one frame per weight."""
     labelled = df.withColumn("_set", split_label(key, weights, tuple(str(i) for i in range(len(weights))), seed))
     return [labelled.filter(F.col("_set") == str(i)).drop("_set") for i in range(len(weights))]

@@ -27,11 +27,13 @@ def linear(max_iter: int = 100, reg: float = 0.0, l1_ratio: float = 0.0) -> Line
 
 
 def forest(trees: int = 30, depth: int = 3, seed: int = 7) -> RandomForestRegressor:
+    """Random-forest regression with a fixed seed, so refits give the same trees."""
     return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
                                  seed=seed)
 
 
 def duration_pipeline(regressor) -> Pipeline:
+    """Zone indexer and one-hot encoder, feature assembler, then the regressor."""
     return Pipeline(stages=[
         StringIndexer(inputCol="PULocationID", outputCol="PUid", stringOrderType="frequencyDesc",
                       handleInvalid="keep"),
@@ -42,6 +44,7 @@ def duration_pipeline(regressor) -> Pipeline:
 
 
 def with_label(df: DataFrame) -> DataFrame:
+    """The duration as the double ``label`` column the regressors train on."""
     return df.withColumn("label", F.col(LABEL).cast("double"))
 
 
@@ -70,6 +73,7 @@ def save(model: PipelineModel, path: str, replace: bool = False) -> str:
 
 
 def load(path: str) -> PipelineModel:
+    """A fitted pipeline saved by ``save``, with its encoders."""
     return PipelineModel.load(path)
 
 

@@ -79,6 +79,7 @@ def frequency(df: DataFrame, keys: list[str], name: str = "count", descending: b
 
 
 def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct tuples of the listed columns."""
     return df.select(*cols).distinct()
 
 

@@ -71,6 +71,7 @@ def split_job(spark: SparkSession, data_dir: str, out: str | None = None) -> Dat
 
 
 def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Model-ready trips cut 70/30 into training and test rows by trip id."""
     return tuple(feats.split(features_job(spark, data_dir), (0.7, 0.3), SPLIT_SEED))
 
 

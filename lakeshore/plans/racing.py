@@ -25,11 +25,13 @@ PRESENTATION = "presentation"
 
 
 def load_racing(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five racing tables the presentation jobs read."""
     names = ["results", "races", "circuits", "drivers", "constructors"]
     return {n: read_table_file(spark, data_dir, n) for n in names}
 
 
 def feed_results(results: DataFrame) -> DataFrame:
+    """Delivered results narrowed to the presentation columns."""
     return results.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
         F.col("constructorId").alias("constructor_id"), "grid", "points", "position",
@@ -37,22 +39,26 @@ def feed_results(results: DataFrame) -> DataFrame:
 
 
 def feed_races(races: DataFrame) -> DataFrame:
+    """Delivered races with their start timestamp built from date and time."""
     return races.select(
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("name").alias("race_name"),
         combine_timestamp("date", "time").alias("race_date"), F.col("circuitId").alias("circuit_id"))
 
 
 def feed_circuits(circuits: DataFrame) -> DataFrame:
+    """Delivered circuits narrowed to id and location."""
     return circuits.select(F.col("circuitId").alias("circuit_id"), F.col("location").alias("circuit_location"))
 
 
 def feed_drivers(drivers: DataFrame) -> DataFrame:
+    """Delivered drivers with the full name as one text."""
     return drivers.select(
         F.col("driverId").alias("driver_id"), full_name("name").alias("driver_name"),
         F.col("number").alias("driver_number"), F.col("nationality").alias("driver_nationality"))
 
 
 def feed_teams(constructors: DataFrame) -> DataFrame:
+    """Delivered constructors as team names by id."""
     return constructors.select(F.col("constructorId").alias("constructor_id"), F.col("name").alias("team"))
 
 

@@ -22,10 +22,12 @@ COUNT_KEYS = ["Country", "CustomerID"]
 
 
 def invoice_time(col: str = "InvoiceDate"):
+    """The invoice date text (``M/d/yyyy H:mm``) read as a timestamp; unreadable gives NULL."""
     return F.try_to_timestamp(F.col(col), F.lit(INVOICE_DATE_FORMAT))
 
 
 def write_by_country(df: DataFrame, path: str, mode: str = "errorifexists", spread: str = "InvoiceNo") -> str:
+    """Write lines or counts partitioned by Country, a large country spread over several tasks."""
     spread_for_partitions(df, ["Country"], [spread]).write.mode(mode).partitionBy("Country").parquet(path)
     return path
 

@@ -24,6 +24,7 @@ TIME_COLUMNS = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
 
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table of a data folder."""
     return read_table_file(spark, data_dir, "trips")
 
 
@@ -120,6 +121,7 @@ def total_recompute_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_date_parts(trips: DataFrame) -> DataFrame:
+    """Calendar and clock parts of each trip's pickup time (Sunday = 1, ISO week)."""
     parts = date_parts("tpep_pickup_datetime", "pickup_")
     names = ["pickup_hour", "pickup_minute", "pickup_day_of_week", "pickup_day_of_month", "pickup_week",
              "pickup_month", "pickup_year", "pickup_quarter"]
@@ -132,6 +134,7 @@ def trip_date_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_hour_bucket(trips: DataFrame, width: int = 4, labels: list[str] | None = None) -> DataFrame:
+    """Trips per band of the pickup hour; a NULL time is its own group."""
     band = hour_bucket("tpep_pickup_datetime", width, labels).alias("hour_bucket")
     return trips.groupBy(band).agg(F.count(F.lit(1)).alias("trips"))
 
@@ -142,6 +145,7 @@ def trips_by_hour_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_speed(trips: DataFrame) -> DataFrame:
+    """Whole seconds from pickup to drop-off and miles per hour; zero duration gives NULL speed."""
     secs = duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return trips.select("tripID", secs.alias("duration_seconds"), "trip_distance").select(
         "tripID", "duration_seconds", speed("trip_distance", "duration_seconds").alias("speed_mph"))
@@ -175,6 +179,7 @@ def trips_per_payment_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_summary(trips: DataFrame) -> DataFrame:
+    """Minimum, maximum, mean, rounded mean and sum of the trip totals."""
     return summarize(trips, "total_amount", "total")
 
 
@@ -184,6 +189,7 @@ def fare_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_by_payment(trips: DataFrame, above: float = 2) -> DataFrame:
+    """Distance of trips longer than ``above`` miles per payment type and flag."""
     return (trips.filter(F.col("trip_distance") > F.lit(above))
             .groupBy("payment_type", "store_and_fwd_flag")
             .agg(F.sum("trip_distance").alias("total_distance")))
@@ -225,6 +231,7 @@ def revenue_by_location_broadcast_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def top_absolute_fares(trips: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` trips with the largest absolute total, ties to the smaller trip id."""
     fares = trips.select("tripID", *FARE_PARTS, absolute("total_amount").alias("total_fare"))
     return top_k(fares, F.col("total_fare"), k, [F.col("tripID").asc()])
 
@@ -235,6 +242,7 @@ def top_absolute_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_buckets(trips: DataFrame, width: int = 100, minimum: float = 1) -> DataFrame:
+    """Absolute totals of at least ``minimum`` with their ``width`` bucket, halves up."""
     fares = trips.select("tripID", absolute("total_amount").alias("total_fare"))
     return fares.filter(F.col("total_fare") >= F.lit(minimum)).withColumn(
         "fare100", round_bucket("total_fare", width))
@@ -296,6 +304,7 @@ def resize(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
 
 
 def rows_per_partition(df: DataFrame) -> DataFrame:
+    """Rows in each partition of a frame, by partition index."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -15,14 +15,17 @@ from lakeshore.functions import event_date
 
 
 def passengers_by_location(trips: DataFrame) -> DataFrame:
+    """Passengers per pickup zone text (NULL a group)."""
     return trips.groupBy("PULocationID").agg(F.sum("passenger_count").cast("bigint").alias("passenger_count"))
 
 
 def vendor_average(trips: DataFrame) -> DataFrame:
+    """Mean trip total per vendor text over rows with a total."""
     return trips.groupBy("VendorID").agg(F.avg("total_amount").alias("avg_amount"))
 
 
 def payment_totals(trips: DataFrame) -> DataFrame:
+    """Summed totals and count of non-NULL payment types per payment type."""
     return trips.groupBy("payment_type").agg(F.sum("total_amount").alias("total_amount"),
                                              F.count("payment_type").alias("payments"))
 
