@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +26,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def worker_state(key: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept for later tasks that the same Python worker runs."""
+    state = vars(sys.modules.setdefault("lakeshore_worker_state", ModuleType("lakeshore_worker_state")))
+    if key not in state:
+        state[key] = make()
+    return state[key]
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

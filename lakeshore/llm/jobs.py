@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import language_id
+from lakeshore.llm import decontamination, language_id, near_duplicates
 from lakeshore.llm.common import crc_split
 from lakeshore.session import table_path
 
@@ -20,3 +20,17 @@ def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = crc_split(F.col("doc_id"), 4, 2)
     model = language_id.train(docs.filter(~held_out))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of three-word shingles overlap by 85 % or more."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return near_duplicates.group(docs, shingle=3, percent=85)
+
+
+def leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each document and benchmark item that the document gives away, with the tiles that show it."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    found = decontamination.find_leaks(docs.select("doc_id", "text"), items)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -9,15 +9,13 @@ sets, and confirmed links join them into groups.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lakeshore.llm.common import connected, free_name, stored
+from lakeshore.llm.common import connected, stored, worker_state
 
 # Two documents with 85 % of their shingles in common agree on all 8 rows of at least one of 40
 # bands with probability 1 - (1 - 0.85 ** 8) ** 40, which is 0.999997.
@@ -26,7 +24,6 @@ UNIVERSE = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     """The scattering permutation, and every window of the ranking one as a row of coordinates."""
     rng = np.random.default_rng(1)
@@ -55,7 +52,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 def bands(shingles: np.ndarray) -> np.ndarray:
     """One hash for each band of the signature of a non-empty shingle set."""
-    scatter, windows = _permutations()
+    scatter, windows = worker_state("circulant permutations", _permutations)
     places = scatter[(shingles >> np.uint64(44)).astype(np.int64)]
     signature = np.full(BANDS * ROWS, UNIVERSE, np.int32)
     for i in range(0, len(places), 2048):
@@ -184,9 +181,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, shin
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near copies: of each group, the row with the smallest id stays.
 
-    Rows that repeat both id and text of the row that stays are dropped too.
+    Repeated rows of one id share their fate.
     """
     groups = group(docs, doc_id, text).filter("kept").select(F.col(doc_id).alias("kept_id")).distinct()
-    order = free_name(docs, "_copy")
-    kept = docs.join(groups, docs[doc_id].eqNullSafe(groups["kept_id"]), "left_semi")
-    return kept.withColumn(order, F.lit(0)).drop(order)
+    return docs.join(groups, docs[doc_id].eqNullSafe(groups["kept_id"]), "left_semi")
