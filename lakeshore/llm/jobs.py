@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, language_id, near_duplicates
+from lakeshore.llm import decontamination, language_id, near_duplicates, packing, secrets, sharding
 from lakeshore.llm.common import crc_split
 from lakeshore.session import table_path
 
@@ -34,3 +36,34 @@ def leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     found = decontamination.find_leaks(docs.select("doc_id", "text"), items)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def packing_job(spark: SparkSession, data_dir: str, tokenizer: str | None = None, size: int = 2048) -> DataFrame:
+    """Pack all documents into training sequences.
+
+    The default tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return packing.pack(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), size)
+
+
+def sharding_job(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Deal all documents over shards of nearly equal bytes, close in source, language and length."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    sized = docs.select("doc_id", "source", "lang", "n_chars", (F.length(data) + 8).cast("long").alias("size"),
+                        F.crc32(data).alias("text_crc32"))
+    placed = sharding.assign(sized, ["source", "lang", "n_chars"], "size", shards, ["doc_id", "text_crc32"])
+    return sharding.number_in_shards(placed, ["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and place the secrets in every document; the checksum covers the three base kinds."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    found = secrets.scan(docs.select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["rank"] < len(secrets.BASE_RULES))
+    counts = [secrets.count("secrets", r.kind).alias(f"n_{r.kind}") for r in secrets.BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(secrets.written(base), 256).alias("base_sha256"),
+                        secrets.written(F.col("secrets")).alias("spans"))
