@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, language_id, near_duplicates, packing, secrets, sharding
+from lakeshore.llm import decontamination, language_id, near_duplicates, packing, quality_rules, secrets, \
+    sharding, warc
 from lakeshore.llm.common import crc_split
 from lakeshore.session import table_path
 
@@ -67,3 +68,17 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [secrets.count("secrets", r.kind).alias(f"n_{r.kind}") for r in secrets.BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(secrets.written(base), 256).alias("base_sha256"),
                         secrets.written(F.col("secrets")).alias("spans"))
+
+
+def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives and report the records read back from them."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return warc.round_trip(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the quality rules to every document."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    judged = quality_rules.judge(docs.select("doc_id", "text"))
+    first = [*quality_rules.COUNTS, "base_failed", "kept", "ratio", "least_chunk", "most_chunk"]
+    return judged.select("doc_id", *[F.col(f"quality.{c}") for c in first])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import deque
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -120,45 +120,52 @@ class Plan:
     by side from the offset on.
     """
 
-    def __init__(self, counts: dict[int, int], capacity: int, groups: int = 64, small: float = 1 / 8):
+    def __init__(self, counts: dict[int, int], capacity: int, groups: int = 24, small: float = 1 / 4):
         self.capacity, self.rows, self.sequences = capacity, [], 0
         self.rank = dict.fromkeys(counts, 0)
         self.left = dict(counts)
         self.open: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # by free space: first, number
         large = sorted(n for n in counts if capacity * small < n < capacity)
         if large:
-            self.pack_large(np.array(large), groups)
+            self.pack_large(large, groups)
         for length in sorted(counts, reverse=True):
             self.best_fit(length)
 
+    def used(self) -> int:
+        """Number of sequences that hold a document."""
+        return self.sequences - sum(number for _, number in self.open[self.capacity])
+
     def put(self, length: int, n: int, each: int, sequence: int, offset: int) -> None:
         self.rows.append((length, self.rank[length], n, each, sequence, offset))
         self.rank[length] += n
         self.left[length] -= n
 
-    def pack_large(self, lengths: np.ndarray, groups: int) -> None:
+    def pack_large(self, lengths: list[int], groups: int) -> None:
         """Fill configurations of rounded sizes with actual documents."""
-        counts = np.array([self.left[n] for n in lengths.tolist()])
+        counts = np.array([self.left[n] for n in lengths])
         group = (np.cumsum(counts) - counts) * groups // counts.sum()
-        members = [deque(lengths[group == g].tolist()) for g in np.unique(group)]
-        sizes = np.array([m[-1] for m in members])
-        demand = np.array([sum(self.left[n] for n in m) for m in members], float)
+        sizes = np.array([max(n for n, g in zip(lengths, group) if g == at) for at in np.unique(group)])
+        demand = np.bincount(np.unique(group, return_inverse=True)[1], counts)
         for column, times in configurations(sizes, demand, self.capacity):
+            slots = np.repeat(sizes, column)[::-1].tolist()
             runs = [(self.sequences, times, 0)]
             self.sequences += times
-            slots = [g for g, n in enumerate(column) for _ in range(n)]
-            for turn, g in enumerate(slots):
-                # Longest first in one slot and shortest first in the next keeps the gaps alike.
-                end, filled = (-1 if turn % 2 else 0), []
+            for turn, size in enumerate(slots, 1):
+                filled = []
                 for first, number, used in runs:
                     while number:
-                        length = members[g][end]
+                        # Documents are shorter than their rounded size; the last one may use all that they left.
+                        at = bisect_right(lengths, self.capacity - used if turn == len(slots) else size)
+                        if not at:
+                            filled.append((first, number, used))
+                            break
+                        length = lengths[at - 1]
                         n = min(number, self.left[length])
                         self.put(length, n, 1, first, used)
                         filled.append((first, n, used + length))
                         first, number = first + n, number - n
                         if not self.left[length]:
-                            members[g].remove(length)
+                            del lengths[at - 1]
                 runs = filled
             for first, number, used in runs:
                 self.open[self.capacity - used].append((first, number))
@@ -194,7 +201,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, doc_id: str = "doc_i
     """
     pieces = stored(token_pieces(docs, tokenizer, size, doc_id, text), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    rows = np.array(sorted(Plan(counts, size).rows), np.int64).reshape(-1, 6)
+    plan = min((Plan(counts, size, small=small) for small in (1 / 4, 1 / 3)), key=Plan.used)
+    rows = np.array(sorted(plan.rows), np.int64).reshape(-1, 6)
     starts = (rows[:, 0] << 44) + rows[:, 1]
 
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
