@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, language_id, near_duplicates, packing, quality_rules, secrets, \
-    sharding, warc
-from lakeshore.llm.common import crc_split
+from lakeshore.llm import (class_model, decontamination, language_id, near_duplicates, packing, quality_rules, resampling,
+                           secrets, sharding, warc)
+from lakeshore.llm.common import crc_split, stored
 from lakeshore.session import table_path
 
 
@@ -82,3 +82,32 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge(docs.select("doc_id", "text"))
     first = [*quality_rules.COUNTS, "base_failed", "kept", "ratio", "least_chunk", "most_chunk"]
     return judged.select("doc_id", *[F.col(f"quality.{c}") for c in first])
+
+
+def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class-based language model.
+
+    A seventh of the documents, chosen by a checksum of the id, is held out of
+    training so that the scores can be compared on new text.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    held_out = crc_split(F.col("doc_id"), 7, 2)
+    model = class_model.train(docs.filter(~held_out).select("text"))
+    return class_model.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "lm.*")
+
+
+def resampling_job(spark: SparkSession, data_dir: str, max_target: int = 50_000) -> DataFrame:
+    """Draw the documents that most resemble those labelled as good.
+
+    The target model is fitted on at most about ``max_target`` labelled documents, and
+    as large a share of all documents is kept as is good among the labelled ones.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    good, labelled = labels.agg(F.sum("quality"), F.count("quality")).first()
+    picked = labels.filter("quality = 1").select("doc_id").distinct().filter(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1, max_target / max(good or 1, 1)))
+    weighted = resampling.weigh(docs, docs.join(F.broadcast(picked), "doc_id", "left_semi"))
+    share = good / labelled if labelled else 1.0
+    return resampling.resample(stored(weighted.drop("text"), "weights"), share, ["doc_id"])
