@@ -19,7 +19,7 @@ ORDER = 3
 # Stands before every text, so that its first bytes have a full context.
 PAD = "\n" * ORDER
 UNKNOWN = "und"
-POSITIONS = 1 << 20
+POSITIONS = 1 << 18
 
 
 def _windows(data: np.ndarray) -> np.ndarray:

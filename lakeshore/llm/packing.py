@@ -11,6 +11,7 @@ their place in the plan by length and rank.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_right
 
@@ -21,10 +22,15 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.common import number_rows, stored, worker_state
 
-CHUNKS = 600_000
+CHUNKS = 1_000_000
+MARKS = ".,!"
 END = b"\0\0\0\0"
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TokenBytes(dict):
     """Little-endian 32-bit token ids of each stretch of text between white space, computed once."""
 
@@ -33,13 +39,39 @@ class TokenBytes(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        apart = [i for word in ("one", "Two,", "three") for i in self.ids([word])[0]]
-        if self.ids(["one Two,\n three"])[0] != apart:
+        sample = ("one", "Two,", "three", "Qwzxj.")
+        if self.ids([" ".join(sample), "one\nTwo,\n three\t Qwzxj."]) != [sum(self.ids(list(sample)), [])] * 2:
             raise ValueError(f"{path}: tokens of this tokenizer depend on white space")
+        self.marks = {"": b""} | dict(zip(MARKS, self.whole(list(MARKS))))
+        # Many tokenizers hand a plain word in lower case to their model, each letter on its own rewritten, if at
+        # all. Where samples show that, this faster way is taken for words of Latin letters.
+        split = self.tokenizer.pre_tokenizer
+        self.letters = {ord(c): split.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100)) if split and c.isalpha()}
+        self.plain = all(self.word(w.rstrip(MARKS)) + self.whole([w[-1]])[0] == self.whole([w])[0]
+                         for w in ("Two,", "Qwzxj.", "Größenwahnübung!", "Éêçàñó."))
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def whole(self, texts: list[str]) -> list[bytes]:
+        return [pack_ids(ids) for ids in self.ids(texts)]
+
+    def word(self, word: str) -> bytes:
+        return pack_ids([t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.letters))])
+
+    def learn(self, chunks: list[str]) -> None:
+        """Add the ids of new stretches of text."""
+        rest = []
+        for chunk in chunks:
+            mark = chunk[-1:] if chunk[-1:] in self.marks else ""
+            word = chunk.removesuffix(mark)
+            if self.plain and word.isalpha() and max(word) <= "\xff":
+                self[chunk] = (self.get(word) or self.word(word)) + self.marks[mark]
+            else:
+                rest.append(chunk)
+        for i in range(0, len(rest), 1000):
+            self.update(zip(rest[i:i + 1000], self.whole(rest[i:i + 1000])))
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
         chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
@@ -47,9 +79,7 @@ class TokenBytes(dict):
         if len(self) + len(new) > CHUNKS:
             self.clear()
             new = list(set(chunks))
-        for i in range(0, len(new), 1000):
-            part = new[i:i + 1000]
-            self.update(zip(part, (np.array(ids, "<u4").tobytes() for ids in self.ids(part))))
+        self.learn(new)
         return b"".join(map(self.__getitem__, chunks))
 
 
