@@ -61,6 +61,8 @@ def literal_runs(pattern: str, most: int = 64) -> list[set[str]]:
             name, parts = str(op), None
             if name == "LITERAL":
                 parts = {chr(value).lower()}
+            elif name == "IN" and all(str(kind) == "LITERAL" for kind, _ in value):
+                parts = {chr(code).lower() for _, code in value}
             elif name == "SUBPATTERN":
                 parts = exact(value[-1])
             elif name == "BRANCH":
@@ -86,7 +88,9 @@ def literal_runs(pattern: str, most: int = 64) -> list[set[str]]:
         return found if whole else None
 
     runs.append(walk(parser.parse(pattern), {""}))
-    return [run for run in runs if min(map(len, run)) >= 3]
+    runs = [run for run in runs if min(map(len, run)) >= 3]
+    # A string that holds another one adds nothing to the choice.
+    return [{s for s in run if not any(other in s for other in run - {s})} for run in runs]
 
 
 def trigrams(text: str) -> set[str]:
