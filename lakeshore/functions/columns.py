@@ -79,7 +79,7 @@ def speed(distance, seconds) -> Column:
 
 def event_date(ts) -> Column:
     """Calendar date (UTC) of a timestamp, or of epoch seconds."""
-    return F.to_date(_col(ts))
+    return F.to_date(_col(ts).cast("timestamp"))
 
 
 def absolute(c) -> Column:

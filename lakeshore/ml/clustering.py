@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,20 +14,26 @@ CLUSTER_FEATURES = ["trip_distance", "duration", "fare"]
 
 
 def cluster_trips(df: DataFrame, k: int = 3, seed: int = 1, features: list[str] = CLUSTER_FEATURES,
-                  max_iter: int = 200) -> tuple[KMeansModel, DataFrame]:
+                  max_iter: int = 200, tol: float = 1e-6) -> tuple[KMeansModel, DataFrame]:
     """Fit k-means on unscaled features; give each row its cluster and the centre of that cluster.
 
-    Iterations run until the centres stop moving, so each row's centre is the
-    nearest one and each centre is the mean of its rows. The reported centre
-    is that mean, computed from the final assignment.
+    Iterations run until no centre moves by more than ``tol``, so each row's centre
+    is the nearest one and each centre is the mean of its rows; if that takes more
+    than ``max_iter`` of them, the call fails. The reported centre is that mean,
+    computed from the final assignment. A row without one of the features belongs
+    to no cluster: its cluster and centre are NULL.
     """
-    assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(df)
+    missing = reduce(or_, [F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in features])
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(df.filter(~missing))
     # KMeans persists its own vector instances for the iterations when its input is not cached.
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                    predictionCol="cluster").fit(assembled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
     assigned = model.transform(assembled).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"center_{c}") for c in features])
-    return model, assigned.join(F.broadcast(centres), "cluster")
+    placed = assigned.join(F.broadcast(centres), "cluster")
+    return model, placed.unionByName(df.filter(missing), allowMissingColumns=True)
 
 
 def silhouette(assigned: DataFrame, features: list[str] = CLUSTER_FEATURES, cluster: str = "cluster") -> DataFrame:
@@ -33,8 +42,9 @@ def silhouette(assigned: DataFrame, features: list[str] = CLUSTER_FEATURES, clus
     For a row x, the mean squared distance to the rows of cluster C is
     ``|x|² - 2 x·mean_C + mean_C(|y|²)``; it includes x itself for its own
     cluster. Only k rows of cluster sums reach the driver; the per-row work
-    runs on the executors. A row alone in its cluster scores 0.
+    runs on the executors. A row alone in its cluster scores 0; rows without a cluster do not count.
     """
+    assigned = assigned.filter(F.col(cluster).isNotNull())
     sq = sum((F.col(c).cast("double") * F.col(c).cast("double") for c in features), F.lit(0.0))
     stats = assigned.groupBy(cluster).agg(
         F.count(F.lit(1)).alias("n"), F.avg(sq).alias("q"),

@@ -6,6 +6,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.relational import rank_rows
 from lakeshore.functions import duration_seconds, unit_interval
 
 FEATURE_COLUMNS = ["tripID", "dropoff", "trip_distance", "PULocationID", "DOLocationID", "RatecodeID",
@@ -92,11 +93,16 @@ def index_categories(df: DataFrame, columns: dict[str, str] = CATEGORY_OUTPUTS)
 
 
 def index_label(df: DataFrame, column: str = "duration", name: str = "actuals") -> DataFrame:
-    """Replace a label by its frequency rank (0 = most frequent value; ties by text)."""
-    indexer = StringIndexer(inputCol=f"_{column}_text", outputCol=name, stringOrderType="frequencyDesc",
-                            handleInvalid="keep")
-    staged = df.withColumn(f"_{column}_text", F.col(column).cast("string"))
-    return indexer.fit(staged).transform(staged).select("tripID", column, name)
+    """Replace a label by its frequency rank (0 = most frequent value; ties by text).
+
+    The ranks are a table that is joined back, since a label may have as many
+    values as there are rows. NULL gets the rank after the last value.
+    """
+    values = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    ranked = rank_rows(values, [F.col("_n").desc(), F.col("_value").cast("string")], "_rank")
+    place = F.coalesce(F.col("_rank") - 1, F.lit(ranked.count())).cast("double")
+    return df.join(ranked, df[column] == ranked["_value"], "left").select("tripID", column, place.alias(name))
 
 
 def split_label(key: str = "tripID", weights: tuple[float, ...] = (0.7, 0.3),

@@ -9,6 +9,9 @@ numeric feature gets a NULL prediction.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -59,9 +62,10 @@ def fit(train: DataFrame, regressor) -> PipelineModel:
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str] = ("tripID", LABEL)) -> DataFrame:
-    """Predictions of a fitted pipeline; a row missing a feature gets NULL."""
+    """Predictions of a fitted pipeline; a row missing a numeric feature gets NULL from every model."""
     out = model.transform(with_label(df))
-    pred = F.when(F.isnan("prediction"), F.lit(None).cast("double")).otherwise(F.col("prediction"))
+    complete = reduce(and_, [F.col(c).isNotNull() for c in NUMERIC_FEATURES])
+    pred = F.when(complete & ~F.isnan("prediction"), F.col("prediction"))
     return out.select(*keep, pred.alias("prediction"))
 
 

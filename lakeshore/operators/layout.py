@@ -83,7 +83,9 @@ def cluster(df: DataFrame, cols: list[str], dest: str, partition_by: list[str] |
     """
     partition_by = partition_by or []
     keyed = add_zorder_key(df, cols, "_z")
-    order = [F.col(c) for c in partition_by] + [F.col("_z")]
+    # Rows that agree on the clustering columns are parted by a hash, so that a frequent value fills several tasks.
+    hashed = [F.col(f"`{f.name}`") for f in df.schema.fields if f.dataType.typeName() != "map"]
+    order = [F.col(c) for c in partition_by] + [F.col("_z"), F.xxhash64(*hashed)]
     ranged = keyed.repartitionByRange(num_partitions, *order) if num_partitions else keyed.repartitionByRange(*order)
     laid = ranged.sortWithinPartitions(*order).drop("_z")
     writer = laid.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)

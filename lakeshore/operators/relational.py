@@ -10,21 +10,34 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import ensure_checkpoint_dir
 
-# Largest number of rows a side may have to be copied to every executor.
+# Largest number of rows and bytes a side may have to be copied to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when the frame has at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: the length of texts, 8 for a number, the JSON text of nested values."""
+    sizes = [F.lit(0)]
+    for field in df.schema.fields:
+        c, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+        if kind in ("array", "map", "struct"):
+            c = F.to_json(F.struct(c))
+        sizes.append(F.coalesce(F.octet_length(c), F.lit(0)) if kind in ("string", "binary", "array", "map", "struct")
+                     else F.lit(8))
+    return sum(sizes[1:], sizes[0])
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a big
-    side and is exact on a small one.
+
+def fits(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the frame has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Every task adds up its own rows; only these totals meet in one task.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(df).cast("long")), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a side for broadcast only if its row count is proven below the bound.
+    """Mark a side for broadcast only if its rows and bytes are proven below the bounds.
 
     Above the bound the frame is returned unmarked, so the join falls back to a
     shuffle join (and to AQE's own size-based choice).
@@ -50,8 +63,9 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner", strategy: st
 
 
 def keep_members(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is in ``members`` (a left semi join; no duplicates added)."""
-    return df.join(members.select(key), key, "left_semi")
+    """Rows whose key is in ``members`` (a left semi join; no duplicates added). NULL is a key like any other."""
+    members = members.select(F.col(key).alias("_member"))
+    return df.join(members, df[key].eqNullSafe(members["_member"]), "left_semi")
 
 
 def count_rows(df: DataFrame, where: Column | None = None, name: str = "rows") -> DataFrame:
@@ -122,12 +136,16 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", partition_
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid", *partition_by).orderBy(*order)))
     counts = ranged.groupBy("_pid", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *partition_by, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    names = {c: f"_of_{c}" for c in ("_pid", *partition_by)}
+    offsets = counts.select(*[F.col(c).alias(n) for c, n in names.items()],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     if not partition_by:
         # One row per range partition: its size is bounded by the partition count.
         offsets = F.broadcast(offsets)
-    joined = local.join(offsets, ["_pid", *partition_by], "inner")
-    return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
+    # NULL partition keys are a group of their own, as in a window.
+    joined = local.join(offsets, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()], "inner")
+    return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop(
+        "_pid", "_local", "_off", *names.values())
 
 
 def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:

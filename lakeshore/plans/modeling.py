@@ -6,6 +6,9 @@ trained and judged on the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.feature import Normalizer, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +43,10 @@ def category_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(df: DataFrame) -> DataFrame:
-    """Indexed categories one-hot encoded, assembled with the numeric features, scaled to unit L2 norm."""
+    """Indexed categories one-hot encoded, assembled with the numeric features, scaled to unit L2 norm.
+
+    A trip that lacks a numeric feature has NULL for both vectors.
+    """
     indexed = feats.category_indexer().fit(df).transform(df)
     cats = list(feats.CATEGORY_OUTPUTS.values())
     vecs = [f"{c}_vec" for c in cats]
@@ -48,8 +54,8 @@ def feature_vectors(df: DataFrame) -> DataFrame:
     assembled = VectorAssembler(inputCols=["PUid_vec"] + models.NUMERIC_FEATURES, outputCol="features",
                                 handleInvalid="keep").transform(encoded)
     scaled = Normalizer(inputCol="features", outputCol="normalized", p=2.0).transform(assembled)
-    return scaled.select("tripID", vector_to_array("features").alias("features"),
-                         vector_to_array("normalized").alias("normalized"))
+    complete = reduce(and_, [F.col(c).isNotNull() for c in models.NUMERIC_FEATURES])
+    return scaled.select("tripID", *[F.when(complete, vector_to_array(c)).alias(c) for c in ("features", "normalized")])
 
 
 def feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +186,8 @@ def training_pipeline_job(spark: SparkSession, data_dir: str, work: str | None =
 
 
 def score_pairs(scored: DataFrame) -> DataFrame:
-    """Distinct integer (actual, prediction) pairs of scored rows."""
-    return (scored.select(F.col("duration").cast("int").alias("actual"),
+    """Distinct integer (actual, prediction) pairs of the rows that got a prediction."""
+    return (scored.filter(F.col("prediction").isNotNull()).select(F.col("duration").cast("int").alias("actual"),
                           F.col("prediction").cast("int").alias("prediction"))
             .groupBy("actual", "prediction").agg(F.count(F.lit(1)).alias("rows")))
 

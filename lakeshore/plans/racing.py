@@ -125,11 +125,16 @@ def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
     return result_rows(feed_parts(results, races, circuits, drivers, constructors))
 
 
+def by_points(rows: DataFrame) -> DataFrame:
+    """Most points first. Most results have none, so other columns spread them over the sort's tasks."""
+    return rows.orderBy(F.col("points").desc(), "race_year", "race_name", "driver_name")
+
+
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
                  constructors: DataFrame, created_at: _dt.datetime | None = None) -> DataFrame:
     """The race-results presentation rows, stamped with one creation time and ordered by points."""
     rows = race_result_rows(results, races, circuits, drivers, constructors)
-    return stamp(rows, "created_date", created_at).orderBy(F.col("points").desc())
+    return by_points(stamp(rows, "created_date", created_at))
 
 
 def standings(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -222,7 +227,7 @@ def race_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_racing(spark, data_dir)
     zone = _presentation(spark)
     rr = race_results(t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"])
-    return create_table_as(spark, f"{zone}.race_results", rr).orderBy(F.col("points").desc())
+    return by_points(create_table_as(spark, f"{zone}.race_results", rr))
 
 
 def _race_results_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +288,7 @@ def presentation_from_processed(spark: SparkSession, processed: str = "processed
     zone = _presentation(spark)
     parts = processed_parts(spark, processed)
     rows = result_rows(parts)
-    create_table_as(spark, f"{zone}.race_results", stamp(rows, "created_date").orderBy(F.col("points").desc()))
+    create_table_as(spark, f"{zone}.race_results", by_points(stamp(rows, "created_date")))
     create_table_as(spark, f"{zone}.constructor_standings", constructor_standings(rows))
     create_table_as(spark, f"{zone}.calculated_race_results", rescored_rows(parts))
     return create_table_as(spark, f"{zone}.driver_standings", driver_standings(rows))

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+import re
 
 import duckdb
 import pandas as pd
@@ -97,13 +98,21 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool
         assert all(_close(x, y, rel) for x, y in zip(ra, re_)), f"row {i}: {ra} != {re_}"
 
 
-def check_against_sql(df, sql: str, data_dir: str, ordered_by: list[str] | None = None, rel: float = 1e-6):
+def final_order(sql: str) -> list[str]:
+    """Columns that the statement as a whole is sorted by."""
+    found = re.search(r"ORDER BY ([^()]+?)(?: LIMIT \d+)?$", sql.strip())
+    return [part.split()[0] for part in found[1].split(",")] if found else []
+
+
+def check_against_sql(df, sql: str, data_dir: str, rel: float = 1e-6):
     """Compare a Spark result with the DuckDB answer of ``sql``.
 
-    With ``ordered_by``, also check the Spark rows come sorted on those columns
-    the way the SQL sorts them.
+    If the statement sorts its rows, the columns it sorts by must also come in
+    the same sequence.
     """
     actual = spark_frame(df)
     expected = duckdb_frame(sql, data_dir)
     assert_same_rows(actual, expected, rel=rel)
+    if order := [c for c in final_order(sql) if c in actual]:
+        assert_same_rows(actual[order], expected[order], ordered=True, rel=rel)
     return actual, expected

@@ -124,7 +124,8 @@ def test_silhouette_equals_brute_force(spark):
 
 def test_clusters_are_a_fixed_point(spark, data_root):
     out = modeling.clusters_job(spark, f"{data_root}/sf0.01")
-    rows = modeling._cluster_rows(spark, f"{data_root}/sf0.01").join(out, "tripID").toPandas()
+    rows = modeling._cluster_rows(spark, f"{data_root}/sf0.01").join(
+        out.filter("cluster is not null"), "tripID").toPandas()
     centres = rows.groupby("cluster")[["center_distance", "center_duration", "center_fare"]].first()
     means = rows.groupby("cluster")[["trip_distance", "duration", "fare"]].mean()
     assert np.allclose(centres.to_numpy(), means.to_numpy(), rtol=1e-9)
@@ -164,13 +165,28 @@ def test_model_compare(spark, data_root):
     a, b = rows["first_half"].rmse, rows["second_half"].rmse
     assert abs(a - b) / max(a, b) <= 0.2
     train, test = modeling.train_test(spark, f"{data_root}/sf0.01")
-    assert max(a, b) <= 0.7 * models.baseline_rmse(train, test).first()[0] * 1.05
+    assert max(a, b) <= 0.7 * models.baseline_rmse(train, test).first()[0]
 
 
 def test_feature_vectors_have_unit_length(spark, data_root):
-    out = modeling.feature_vectors_job(spark, f"{data_root}/sf0.01")
-    sizes = out.select(F.size("features").alias("n")).distinct().collect()
-    assert len(sizes) == 1
-    norms = out.select(F.aggregate("normalized", F.lit(0.0), lambda acc, x: acc + x * x).alias("sq")).filter(
-        ~F.isnan("sq")).agg(F.min("sq"), F.max("sq"), F.count(F.lit(1))).first()
-    assert norms[2] > 0 and abs(norms[0] - 1) < 1e-9 and abs(norms[1] - 1) < 1e-9
+    for scale in ("sf0.01", "odd"):
+        out = modeling.feature_vectors_job(spark, f"{data_root}/{scale}")
+        assert out.filter(F.col("features").isNotNull()).select(F.size("features")).distinct().count() == 1
+        square = F.aggregate("normalized", F.lit(0.0), lambda acc, x: acc + x * x)
+        wrong = out.filter(F.col("normalized").isNotNull() & (F.isnan(square) | (F.abs(square - 1) > 1e-9)))
+        assert wrong.count() == 0 and out.filter(F.col("normalized").isNotNull()).count() > 0
+
+
+def test_clusters_keep_every_trip(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    out = modeling.clusters_job(spark, data_dir)
+    rows = modeling._cluster_rows(spark, data_dir)
+    assert out.count() == rows.count()
+    missing = "trip_distance is null or duration is null or fare is null"
+    assert out.filter("cluster is null").count() == rows.filter(missing).count() > 0
+
+
+def test_models_are_judged_on_the_same_rows(spark, data_root):
+    rows = {r["model"]: r["rows"] for r in modeling.metrics_job(spark, f"{data_root}/odd").collect()}
+    assert len(rows) == 3 and len(set(rows.values())) == 1
+

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore import catalog
-from lakeshore.functions import combine_timestamp, full_name, random_bucket, strip_brackets
+from lakeshore.functions import combine_timestamp, event_date, full_name, random_bucket, strip_brackets
 from lakeshore.operators import cleaning as C
 from lakeshore.operators import relational as R
+from lakeshore.operators.layout import cluster
 
 
 @pytest.fixture()
@@ -150,3 +151,31 @@ def test_reset_zone_refuses_a_zone_made_elsewhere(spark, scratch):
     with pytest.raises(ValueError):
         catalog.reset_zone(spark, "foreign_zone", f"{scratch}/foreign")
     assert spark.table("foreign_zone.keep").count() == 2
+
+
+def test_null_keys_are_ranked_and_kept(spark):
+    rows = spark.createDataFrame([(None, 5), (None, 7), (1, 5), (1, 5)], "k int, v int")
+    ranked = R.rank_rows(rows, [F.col("v").desc()], "rank", ["k"]).collect()
+    assert sorted((r.k or 0, r.v, r["rank"]) for r in ranked) == [(0, 5, 2), (0, 7, 1), (1, 5, 1), (1, 5, 1)]
+    assert R.keep_members(rows, rows.filter("k is null"), "k").count() == 2
+
+
+def test_size_check_adds_up_before_the_single_task(spark):
+    wide = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    assert R.fits(wide, 100, 200_000) and not R.fits(wide, 100, 50_000)
+    plan = wide.agg(F.sum(R.row_bytes(wide)))._jdf.queryExecution().toString()
+    assert "partial_sum" in plan and "Limit" not in plan
+
+
+def test_dates_of_timestamps_and_epoch_seconds(spark):
+    row = spark.range(1).select(event_date(F.lit(86_400 * 365)).alias("a"),
+                                event_date(F.lit("2020-02-29 23:59:59").cast("timestamp")).alias("b")).first()
+    assert (str(row.a), str(row.b)) == ("1971-01-01", "2020-02-29")
+
+
+def test_one_frequent_value_fills_several_files(spark, scratch):
+    # Three quarters of the rows agree on both clustering columns.
+    rows = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1).alias("a"), F.lit(1).alias("b"))
+    cluster(rows, ["a", "b"], f"{scratch}/laid", num_partitions=8)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/laid").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
