@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Normalizer, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.ml import clustering, features as feats, models
 from lakeshore.plans.trips import clean_trips
-from lakeshore.session import new_work_dir
+from lakeshore.results import reuse, saved, write_new
+from lakeshore.session import job_dir, new_work_dir
 from lakeshore.sources.files import read_table_file
 from lakeshore.streaming.jobs import live_result, message_stream
 
@@ -25,6 +27,11 @@ CORRELATION_COLUMNS = ["dropoff", "trip_distance", "PULocationID", "DOLocationID
                        "pickup_minute", "pickup_week", "pickup_month"]
 SPLIT_SEED = 42
 HALF_YEAR = "2019-07-01 00:00:00"
+REGRESSORS = {
+    "linear": lambda: models.linear(100),
+    "elastic_net": lambda: models.linear(10, 0.3, 0.8),
+    "forest": lambda: models.forest(30, 3),
+}
 
 
 def features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,47 +88,59 @@ def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return tuple(feats.split(features_job(spark, data_dir), (0.7, 0.3), SPLIT_SEED))
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, regressor, name: str) -> DataFrame:
-    train, test = train_test(spark, data_dir)
-    model = models.fit(train, regressor)
-    models.save(model, new_work_dir(spark, f"model_{name}"))
-    return models.score(model, test)
+def train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fit a duration model on the training rows; save it and its predictions of the test rows for later jobs."""
+    train_rows, test_rows = train_test(spark, data_dir)
+    model = models.fit(train_rows, REGRESSORS[name]())
+    write_new(spark, job_dir(spark, f"model_{name}", data_dir), lambda path: models.save(model, path))
+    scored = models.score(model, test_rows)
+    return spark.read.parquet(
+        write_new(spark, job_dir(spark, f"predictions_{name}", data_dir), lambda path: scored.write.parquet(path)))
+
+
+def trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
+    """The duration model saved last; trained now only if none is saved."""
+    folder = job_dir(spark, f"model_{name}", data_dir)
+    if saved(spark, folder) is None:
+        train(spark, data_dir, name)
+    return models.load(saved(spark, folder))
+
+
+def predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Test rows as scored when the duration model was trained last; trained now only if it never was."""
+    path = saved(spark, job_dir(spark, f"predictions_{name}", data_dir))
+    return spark.read.parquet(path) if path else train(spark, data_dir, name)
 
 
 def linear_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares of the duration on training rows, save it and score the test rows."""
-    return _fit_and_score(spark, data_dir, models.linear(100), "linear")
+    return train(spark, data_dir, "linear")
 
 
 def elastic_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit penalised linear regression of the duration on training rows; score the test rows."""
-    return _fit_and_score(spark, data_dir, models.linear(10, 0.3, 0.8), "elastic_net")
+    return train(spark, data_dir, "elastic_net")
 
 
 def forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a random-forest regression of the duration on training rows; score the test rows."""
-    return _fit_and_score(spark, data_dir, models.forest(30, 3), "forest")
+    return train(spark, data_dir, "forest")
 
 
 def metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE, MSE, MAE and R² of the three duration models on the shared test rows."""
-    train, test = train_test(spark, data_dir)
-    out = None
-    for name, reg in [("linear", models.linear(100)), ("elastic_net", models.linear(10, 0.3, 0.8)),
-                      ("forest", models.forest(30, 3))]:
-        m = models.regression_metrics(models.score(models.fit(train, reg), test), name=name)
-        out = m if out is None else out.unionByName(m)
-    return out
+    """RMSE, MSE, MAE and R² of the three duration models, as trained last, on the shared test rows."""
+    return reduce(DataFrame.unionByName, [
+        models.regression_metrics(predictions(spark, data_dir, name), name=name) for name in REGRESSORS])
 
 
 def closest_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen distinct truncated (actual, predicted) durations with the least error."""
-    return models.closest_predictions(linear_model_job(spark, data_dir), 15)
+    """The fifteen distinct truncated (actual, predicted) durations with the least error of the linear model."""
+    return models.closest_predictions(predictions(spark, data_dir, "linear"), 15)
 
 
 def residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted value and residual of every test row of the linear model."""
-    return models.residuals(linear_model_job(spark, data_dir))
+    return models.residuals(predictions(spark, data_dir, "linear"))
 
 
 def _cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +150,7 @@ def _cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of trips by distance, duration and fare; the fitted model is saved."""
     model, assigned = clustering.cluster_trips(_cluster_rows(spark, data_dir), 3, 1)
-    model.write().save(new_work_dir(spark, "model_kmeans"))
+    write_new(spark, job_dir(spark, "model_kmeans", data_dir), lambda path: model.write().save(path))
     return assigned.select("tripID", "cluster", F.col("center_trip_distance").alias("center_distance"),
                            "center_duration", "center_fare")
 
@@ -144,12 +163,13 @@ def silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models trained on first-half and second-half training rows, judged on one holdout."""
-    train, test = train_test(spark, data_dir)
+    train_rows, test = train_test(spark, data_dir)
     pickup = F.col("dropoff") - F.col("duration")
     cut = F.unix_timestamp(F.lit(HALF_YEAR).cast("timestamp"))
     holdout = test.count()
     out = None
-    for name, part in [("first_half", train.filter(pickup < cut)), ("second_half", train.filter(pickup >= cut))]:
+    for name, part in [("first_half", train_rows.filter(pickup < cut)),
+                       ("second_half", train_rows.filter(pickup >= cut))]:
         scored = models.score(models.fit(part, models.linear(100)), test)
         m = models.regression_metrics(scored).select(
             F.lit(name).alias("model"), F.lit(part.count()).cast("bigint").alias("train_rows"),
@@ -159,28 +179,37 @@ def model_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the linear model with its encoders, reload it and score every feature row."""
-    train, _ = train_test(spark, data_dir)
-    path = models.save(models.fit(train, models.linear(100)), new_work_dir(spark, "model_saved"))
-    return models.score(models.load(path), features_job(spark, data_dir), ["tripID"])
+    """Train the linear model, save it with its encoders, reload it and score every feature row."""
+    train(spark, data_dir, "linear")
+    return models.score(trained(spark, data_dir, "linear"), features_job(spark, data_dir), ["tripID"])
 
 
 def training_pipeline_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Clean, build features, split, train the penalised model, predict the test rows, report residuals.
 
-    Each stage writes a folder and the next stage starts from that folder, so
-    a failed run restarts from the last finished stage.
+    Each stage starts from what the one before it wrote to ``work``, and a
+    stage that finished there is not done again. Name a new folder to train on
+    changed trips.
     """
-    work = work or new_work_dir(spark, "duration_training")
-    clean_trips(read_table_file(spark, data_dir, "trips")).write.parquet(f"{work}/cleaned")
-    rows = feats.trip_features(spark.read.parquet(f"{work}/cleaned"))
-    rows.withColumn("split", feats.split_label("tripID", seed=SPLIT_SEED)).write.partitionBy("split").parquet(
-        f"{work}/features")
-    train = spark.read.parquet(f"{work}/features/split=train")
-    models.save(models.fit(train, models.linear(10, 0.3, 0.8)), f"{work}/model")
-    test = spark.read.parquet(f"{work}/features/split=test")
-    models.score(models.load(f"{work}/model"), test).write.parquet(f"{work}/predictions")
-    scored = spark.read.parquet(f"{work}/predictions")
+    work = work or job_dir(spark, "duration_training", data_dir)
+
+    def clean(path: str) -> None:
+        clean_trips(read_table_file(spark, data_dir, "trips")).write.parquet(path)
+
+    def build_features(path: str) -> None:
+        rows = feats.trip_features(spark.read.parquet(cleaned))
+        rows.withColumn("split", feats.split_label("tripID", seed=SPLIT_SEED)).write.partitionBy("split").parquet(path)
+
+    def fit(path: str) -> None:
+        models.save(models.fit(spark.read.parquet(f"{features}/split=train"), REGRESSORS["elastic_net"]()), path)
+
+    def predict(path: str) -> None:
+        models.score(models.load(model), spark.read.parquet(f"{features}/split=test")).write.parquet(path)
+
+    cleaned = reuse(spark, f"{work}/cleaned", clean)
+    features = reuse(spark, f"{work}/features", build_features)
+    model = reuse(spark, f"{work}/model", fit)
+    scored = spark.read.parquet(reuse(spark, f"{work}/predictions", predict))
     return scored.select("tripID", "duration", "prediction",
                          (F.col("duration") - F.col("prediction")).alias("residual"))
 
@@ -194,10 +223,7 @@ def score_pairs(scored: DataFrame) -> DataFrame:
 
 def stream_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the decoded message stream with the saved forest; distinct pairs by error."""
-    train, _ = train_test(spark, data_dir)
-    path = models.save(models.fit(train, models.forest(30, 3)), new_work_dir(spark, "model_forest"))
-    model = models.load(path)
     rows = feats.trip_features(message_stream(spark, data_dir).withColumn("tripID", F.col("sequenceNumber")))
-    pairs = score_pairs(models.score(model, rows))
-    out = live_result(spark, pairs, "scored_pairs")
+    pairs = score_pairs(models.score(trained(spark, data_dir, "forest"), rows))
+    out = live_result(spark, pairs, "scored_pairs", job_dir(spark, "stream_scored_pairs", data_dir))
     return out.select("actual", "prediction").orderBy(F.abs(F.col("prediction") - F.col("actual")).asc_nulls_last())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.catalog import create_zone, register_table
 from lakeshore.operators.changes import merge, upsert
+from lakeshore.results import reuse
 from lakeshore.session import new_work_dir, zone_location
 from lakeshore.sinks.writers import spread_for_partitions
 from lakeshore.sources.files import read_table_file
@@ -91,22 +92,35 @@ def upsert_lines_job(spark: SparkSession, target: DataFrame, batch: DataFrame, o
 
 def retail_incremental(spark: SparkSession, initial: DataFrame, appended: DataFrame, corrections: DataFrame,
                        new_batch: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """Whole incremental job, each stage restarting from the folder the previous one wrote.
+    """Whole incremental job, each stage starting from what the one before it wrote.
 
     1. load the initial lines by country; 2. append a batch; 3. upsert
     corrections by (invoice, stock code) into a new version; 4. build customer
     counts; 5. fold in the counts of a new batch. Returns the final counts.
+    Run again with the same ``work_dir``, it goes on after the last finished
+    stage.
     """
     work = work_dir or new_work_dir(spark, "retail")
-    lines_v1 = write_by_country(initial, f"{work}/lines_v1", mode="errorifexists")
-    appended.select(*initial.columns).write.mode("append").partitionBy("Country").parquet(lines_v1)
-    current = spark.read.parquet(lines_v1).select(*initial.columns)
-    lines_v2 = write_by_country(upsert_lines(current, corrections), f"{work}/lines_v2", mode="errorifexists")
-    counts_path = f"{work}/counts_v1"
-    write_by_country(customer_counts(spark.read.parquet(lines_v2)), counts_path, mode="errorifexists",
-                     spread="CustomerID")
-    stored = spark.read.parquet(counts_path).select("CustomerID", "Country", "total_orders")
-    final_path = f"{work}/counts_v2"
-    write_by_country(add_counts(stored, customer_counts(new_batch)), final_path, mode="errorifexists",
-                     spread="CustomerID")
-    return spark.read.parquet(final_path).select("CustomerID", "Country", "total_orders")
+    count_columns = ["CustomerID", "Country", "total_orders"]
+
+    def load(path: str) -> None:
+        write_by_country(initial, path, mode="errorifexists")
+        appended.select(*initial.columns).write.mode("append").partitionBy("Country").parquet(path)
+
+    def correct(path: str) -> None:
+        lines = spark.read.parquet(loaded).select(*initial.columns)
+        write_by_country(upsert_lines(lines, corrections), path, mode="errorifexists")
+
+    def count(path: str) -> None:
+        write_by_country(customer_counts(spark.read.parquet(corrected)), path, mode="errorifexists",
+                         spread="CustomerID")
+
+    def fold_in(path: str) -> None:
+        stored = spark.read.parquet(counted).select(*count_columns)
+        write_by_country(add_counts(stored, customer_counts(new_batch)), path, mode="errorifexists",
+                         spread="CustomerID")
+
+    loaded = reuse(spark, f"{work}/lines", load)
+    corrected = reuse(spark, f"{work}/corrected", correct)
+    counted = reuse(spark, f"{work}/counts", count)
+    return spark.read.parquet(reuse(spark, f"{work}/all_counts", fold_in)).select(*count_columns)

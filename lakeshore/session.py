@@ -7,6 +7,7 @@ survives the loss of any executor and is visible to every node.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,6 +83,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which every run of a job over one source continues the work of the last."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{ensure_checkpoint_dir(spark)}/lakeshore-jobs/{name}-{key}"
+
+
 def zone_location(spark: SparkSession, zone: str) -> str:
     """Stable location of a zone database (raw, processed, presentation)."""
     return f"{work_root(spark)}/zones/{zone}"

@@ -1,9 +1,10 @@
 """Stream jobs over the trip message log and the trip table.
 
-Each job reads its source as a file stream (``maxFilesPerTrigger`` files per
-micro-batch), runs until it has caught up, and leaves a checkpoint beside its
-output in the shared checkpoint folder, so a later run continues without
-repeats or gaps.
+Each job reads its source as a file stream, runs until it has caught up, and
+leaves a checkpoint beside its output in the shared checkpoint folder. The
+folder belongs to the job and its source, so a later run, also of another
+application, continues without repeats or gaps. ``files_per_batch`` bounds a
+micro-batch.
 """
 
 from __future__ import annotations
@@ -13,36 +14,37 @@ from pyspark.sql import functions as F
 
 from lakeshore.catalog import create_zone
 from lakeshore.plans.trips import enrich_zones
-from lakeshore.session import new_work_dir, zone_location
+from lakeshore.session import job_dir, zone_location
 from lakeshore.sources.files import read_table_file
 from lakeshore.sources.schemas import MESSAGES, TRIPS
 from lakeshore.streaming import aggregates as A
 from lakeshore.streaming.messages import decode_trip_messages
-from lakeshore.streaming.sinks import current_from_updates, run_append, run_append_table, run_complete, run_update
+from lakeshore.streaming.sinks import (current_from_updates, run_append, run_append_table, run_complete, run_update,
+                                       switch_table)
 from lakeshore.streaming.sources import read_file_stream
 
 LIVE = "live"
+FILES_PER_BATCH = 1000
 
 
-def message_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
-                   glob: str | None = "trip_messages.parquet") -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH,
+                   glob: str | None = "trip_messages.parquet*") -> DataFrame:
     """The message log in ``data_dir`` as a stream of decoded trips."""
-    raw = read_file_stream(spark, data_dir, MESSAGES, "parquet", files_per_trigger, glob)
+    raw = read_file_stream(spark, data_dir, MESSAGES, "parquet", files_per_batch, glob)
     return decode_trip_messages(raw)
 
 
-def decode_messages_job(spark: SparkSession, data_dir: str, glob: str | None = "trip_messages.parquet",
-                        work: str | None = None) -> DataFrame:
+def decode_messages_job(spark: SparkSession, data_dir: str, glob: str | None = "trip_messages.parquet*",
+                        work: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Decoded messages appended exactly once to a Parquet folder."""
-    work = work or new_work_dir(spark, "stream_decoded")
-    run_append(message_stream(spark, data_dir, glob=glob), f"{work}/data", f"{work}/checkpoint")
+    work = work or job_dir(spark, "stream_decoded", data_dir)
+    run_append(message_stream(spark, data_dir, files_per_batch, glob), f"{work}/data", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/data")
 
 
-def live_result(spark: SparkSession, stream: DataFrame, name: str, work: str | None = None) -> DataFrame:
+def live_result(spark: SparkSession, stream: DataFrame, name: str, work: str) -> DataFrame:
     """Run a complete-mode aggregate into the live table ``live.<name>`` and return the table."""
     create_zone(spark, LIVE, zone_location(spark, LIVE))
-    work = work or new_work_dir(spark, f"stream_{name}")
     table = f"{LIVE}.{name}"
     run_complete(stream, f"{work}/epochs", f"{work}/checkpoint", table)
     # The stream's own session moved the table; drop this session's cached view of it.
@@ -50,72 +52,81 @@ def live_result(spark: SparkSession, stream: DataFrame, name: str, work: str | N
     return spark.table(table)
 
 
-def updated_result(spark: SparkSession, stream: DataFrame, name: str, keys: list[str],
-                   work: str | None = None) -> DataFrame:
+def updated_result(spark: SparkSession, stream: DataFrame, keys: list[str], work: str) -> DataFrame:
     """Run an update-mode aggregate into a changelog folder and return the current result."""
-    work = work or new_work_dir(spark, f"stream_{name}")
     run_update(stream, f"{work}/changes", f"{work}/checkpoint")
     return current_from_updates(spark, f"{work}/changes", keys)
 
 
-def passengers_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def passengers_by_location_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running passengers per pickup zone, busiest first."""
-    out = live_result(spark, A.passengers_by_location(message_stream(spark, data_dir)), "passengers_by_location")
+    stream = A.passengers_by_location(message_stream(spark, data_dir, files_per_batch))
+    out = live_result(spark, stream, "passengers_by_location", job_dir(spark, "stream_passengers_by_location", data_dir))
     return out.orderBy(F.col("passenger_count").desc_nulls_last())
 
 
-def vendor_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_average_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running mean total per vendor, highest first."""
-    out = live_result(spark, A.vendor_average(message_stream(spark, data_dir)), "vendor_average")
+    stream = A.vendor_average(message_stream(spark, data_dir, files_per_batch))
+    out = live_result(spark, stream, "vendor_average", job_dir(spark, "stream_vendor_average", data_dir))
     return out.orderBy(F.col("avg_amount").desc_nulls_last())
 
 
-def vendor_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_daily_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Passengers, distance and total per vendor and pickup day, by date."""
-    out = live_result(spark, A.vendor_daily(message_stream(spark, data_dir)), "vendor_daily")
+    stream = A.vendor_daily(message_stream(spark, data_dir, files_per_batch))
+    out = live_result(spark, stream, "vendor_daily", job_dir(spark, "stream_vendor_daily", data_dir))
     return out.orderBy(F.col("date").asc_nulls_first())
 
 
-def windowed_passengers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_passengers_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Passengers per pickup zone in tumbling ten-second windows, newest window and busiest zone first."""
-    out = live_result(spark, A.windowed_passengers(message_stream(spark, data_dir)), "windowed_passengers")
+    stream = A.windowed_passengers(message_stream(spark, data_dir, files_per_batch))
+    out = live_result(spark, stream, "windowed_passengers", job_dir(spark, "stream_windowed_passengers", data_dir))
     return out.orderBy(F.col("start").desc(), F.col("passenger_count").desc_nulls_last())
 
 
-def live_passengers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_passengers_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Queryable table of running passengers per pickup zone, replaced after every micro-batch."""
-    return live_result(spark, A.passengers_by_location(message_stream(spark, data_dir)), "zone_passengers")
+    stream = A.passengers_by_location(message_stream(spark, data_dir, files_per_batch))
+    return live_result(spark, stream, "zone_passengers", job_dir(spark, "stream_zone_passengers", data_dir))
 
 
-def payment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_totals_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running totals and payment counts per payment type over the message stream."""
-    stream = A.payment_totals(message_stream(spark, data_dir))
-    return updated_result(spark, stream, "payment_totals", ["payment_type"]).select(
+    stream = A.payment_totals(message_stream(spark, data_dir, files_per_batch))
+    work = job_dir(spark, "stream_payment_totals", data_dir)
+    return updated_result(spark, stream, ["payment_type"], work).select(
         "payment_type", "total_amount", "payments")
 
 
-def route_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_traffic_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Trips and passengers per route and pickup day over the message stream."""
-    stream = A.route_traffic(message_stream(spark, data_dir))
+    stream = A.route_traffic(message_stream(spark, data_dir, files_per_batch))
     keys = ["PULocationID", "DOLocationID", "date"]
-    return updated_result(spark, stream, "route_traffic", keys).select(
+    return updated_result(spark, stream, keys, job_dir(spark, "stream_route_traffic", data_dir)).select(
         *keys, "trips", "passenger_count", "passengers")
 
 
-def zone_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_lookup_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Decoded trips enriched with both zones (a stream-static join), appended exactly once."""
     zones = read_table_file(spark, data_dir, "taxi_zones")
-    enriched = enrich_zones(message_stream(spark, data_dir), zones).select(
+    enriched = enrich_zones(message_stream(spark, data_dir, files_per_batch), zones).select(
         "sequenceNumber", "PULocationID", "DOLocationID", "PUBorough", "PUZone", "PUService_Zone",
         "DOBorough", "DOZone", "DOService_Zone", "passenger_count", "total_amount")
-    work = new_work_dir(spark, "stream_zone_lookup")
+    work = job_dir(spark, "stream_zone_lookup", data_dir)
     run_append(enriched, f"{work}/data", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/data")
 
 
 def replicate(spark: SparkSession, source_dir: str, table: str, path: str, checkpoint: str,
               glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """Copy a growing (append-only) trip folder into a table, exactly once across restarts."""
+    """Copy a growing (append-only) trip folder into a table, exactly once across restarts.
+
+    A table of that name that lies elsewhere is moved to ``path``; its old files stay.
+    """
+    if spark.catalog.tableExists(table):
+        switch_table(spark, table, path)
     stream = read_file_stream(spark, source_dir, TRIPS, "parquet", files_per_trigger, glob)
     run_append_table(stream, table, path, checkpoint)
     spark.catalog.refreshTable(table)
@@ -123,11 +134,9 @@ def replicate(spark: SparkSession, source_dir: str, table: str, path: str, check
 
 
 def table_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the trip table into a new replica table as a stream, exactly once."""
+    """Replicate the trip table as a stream, one file per micro-batch; a later run copies only new files."""
     create_zone(spark, "replica", zone_location(spark, "replica"))
-    work = new_work_dir(spark, "stream_trips_copy")
-    # A fresh replica: forget any earlier catalog entry (external table, so no files are touched).
-    spark.sql("DROP TABLE IF EXISTS replica.trips_copy")
+    work = job_dir(spark, "stream_trips_copy", data_dir)
     out = replicate(spark, data_dir, "replica.trips_copy", f"{work}/data", f"{work}/checkpoint",
-                    glob="trips.parquet")
+                    glob="trips.parquet*")
     return out.select("tripID", "VendorID", "tpep_pickup_datetime", "PULocationID", "total_amount")

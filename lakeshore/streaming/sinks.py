@@ -23,6 +23,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.results import enter, newest
+
 
 def _run(writer, trigger: dict | None):
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -55,7 +57,7 @@ def run_append_table(stream: DataFrame, table: str, path: str, checkpoint: str,
     return table
 
 
-def _switch_table(spark: SparkSession, table: str, location: str) -> None:
+def switch_table(spark: SparkSession, table: str, location: str) -> None:
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {table}")
@@ -67,16 +69,23 @@ def run_complete(stream: DataFrame, root: str, checkpoint: str, table: str | Non
                  trigger: dict | None = None) -> str:
     """Keep the complete result: one folder per micro-batch, the live table switched to the newest.
 
-    Returns the folder of the newest complete result.
+    A run that finds nothing new, or whose catalog has lost the table, still
+    leaves the table at the newest result. Returns ``root``.
     """
+    log = f"{root}-log"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{root}/epoch={batch_id:012d}/attempt={time.time_ns()}"
         batch.write.parquet(folder)
+        enter(batch.sparkSession, log, folder)
         if table:
-            _switch_table(batch.sparkSession, table, folder)
+            switch_table(batch.sparkSession, table, folder)
 
     _run(stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(publish), trigger)
+    folder = newest(stream.sparkSession, log)
+    if table and folder:
+        switch_table(stream.sparkSession, table, folder)
     return root
 
 

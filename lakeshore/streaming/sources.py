@@ -14,15 +14,13 @@ def read_messages(spark: SparkSession, fmt: str, options: dict | None = None) ->
 
 
 def read_file_stream(spark: SparkSession, path: str, schema: StructType = MESSAGES, fmt: str = "parquet",
-                     files_per_trigger: int | None = 1, glob: str | None = None) -> DataFrame:
-    """A folder read as a stream, ``files_per_trigger`` files per micro-batch.
+                     files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """A folder read as a stream, at most ``files_per_trigger`` files per micro-batch.
 
-    ``glob`` keeps only matching file names, so one table in a shared folder
-    can be streamed without copying it.
+    ``glob`` picks one table of a shared folder by name, be it a single file or
+    a folder of part files.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path)
+    return reader.load(f"{path}/{glob}" if glob else path)

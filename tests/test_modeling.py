@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.ml import clustering, features as feats, models
 from lakeshore.plans import modeling, modeling_sql
+from lakeshore.results import saved
 from tests.oracle import check_against_sql
 
 CASES = [
@@ -151,13 +152,49 @@ def test_stream_scoring_equals_batch(spark, data_root):
 def test_training_pipeline_restarts_from_folders(spark, data_root, scratch):
     out = modeling.training_pipeline_job(spark, f"{data_root}/sf0.01", work=f"{scratch}/job")
     assert out.columns == ["tripID", "duration", "prediction", "residual"]
-    train = spark.read.parquet(f"{scratch}/job/features/split=train")
-    test = spark.read.parquet(f"{scratch}/job/features/split=test")
+    features = saved(spark, f"{scratch}/job/features")
+    train = spark.read.parquet(f"{features}/split=train")
+    test = spark.read.parquet(f"{features}/split=test")
     assert _rmse_ratio(spark, out, train, test) <= 0.75
-    again = models.score(models.load(f"{scratch}/job/model"), test)
+    again = models.score(models.load(saved(spark, f"{scratch}/job/model")), test)
     assert again.select("tripID", "prediction").exceptAll(out.select("tripID", "prediction")).count() == 0
 
 
+def test_training_pipeline_goes_on_where_it_stopped(spark, data_root, scratch, monkeypatch):
+    work, data_dir = f"{scratch}/job", f"{data_root}/sf0.001"
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(models, "score", stop)
+        with pytest.raises(RuntimeError):
+            modeling.training_pipeline_job(spark, data_dir, work=work)
+    # The stages before the failure are finished, so neither cleaning nor training runs again.
+    monkeypatch.setattr(modeling, "clean_trips", stop)
+    monkeypatch.setattr(models, "fit", stop)
+    first = modeling.training_pipeline_job(spark, data_dir, work=work)
+    assert first.count() > 0
+    monkeypatch.setattr(models, "score", stop)
+    assert modeling.training_pipeline_job(spark, data_dir, work=work).exceptAll(first).count() == 0
+
+
+def test_reports_use_the_saved_model(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    scored = modeling.linear_model_job(spark, data_dir)
+    modeling.forest_job(spark, data_dir)
+
+    def stop(*args, **kwargs):
+        raise AssertionError("trained although a model is saved")
+
+    monkeypatch.setattr(models, "fit", stop)
+    residuals = modeling.residuals_job(spark, data_dir)
+    assert residuals.select("tripID", "fitted").exceptAll(scored.select("tripID", "prediction")).count() == 0
+    assert residuals.count() == scored.count()
+    assert modeling.closest_predictions_job(spark, data_dir).count() == 15
+    assert modeling.stream_score_job(spark, data_dir).count() > 0
+
+
 def test_model_compare(spark, data_root):
     rows = {r.model: r for r in modeling.model_compare_job(spark, f"{data_root}/sf0.01").collect()}
     assert set(rows) == {"first_half", "second_half"}

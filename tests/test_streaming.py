@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.session import job_dir
 from lakeshore.streaming import aggregates as A
 from lakeshore.streaming import jobs, messages_sql
 from lakeshore.streaming.messages import decode_trip_messages
@@ -130,3 +131,41 @@ def test_decoder_reads_any_payload_column(spark):
                                "offset long, value binary")
     row = decode_trip_messages(df, carry=["offset"], body="value").first()
     assert row.offset == 5 and row.PULocationID == "186" and row.total_amount == 9.0
+
+
+def test_registered_streams_read_only_new_files(spark, sf001, sf0001, scratch):
+    # The message log as a folder of part files inside the data folder.
+    log = f"{scratch}/trip_messages.parquet"
+    msgs = spark.read.parquet(f"{sf001}/trip_messages.parquet")
+    msgs.repartition(2).write.parquet(log)
+    spark.read.parquet(f"{sf001}/taxi_zones.parquet").write.parquet(f"{scratch}/taxi_zones.parquet")
+    runs = {
+        jobs.live_passengers_job: lambda m: A.passengers_by_location(m),
+        jobs.vendor_daily_job: lambda m: A.vendor_daily(m),
+        jobs.payment_totals_job: lambda m: A.payment_totals(m),
+        jobs.decode_messages_job: lambda m: m,
+    }
+    for job in runs:
+        job(spark, scratch)
+    msgs.limit(200).write.mode("append").parquet(log)
+    for job, batch in runs.items():
+        # Another source's result in the same live table must not show up in this one's.
+        job(spark, sf0001)
+        for _ in range(2):
+            got = job(spark, scratch)
+            expected = batch(decode_trip_messages(spark.read.parquet(log))).select(*got.columns)
+            assert_same_rows(spark_frame(got), spark_frame(expected), rel=1e-9)
+    offsets = spark.read.text(f"{job_dir(spark, 'stream_decoded', scratch)}/checkpoint/sources/0/*")
+    assert offsets.filter("value like '%part-%'").count() == 3
+
+
+def test_table_copy_continues_after_a_restart(spark, sf001, sf0001, scratch):
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    trips.repartition(2).write.parquet(f"{scratch}/trips.parquet")
+    assert jobs.table_copy_job(spark, scratch).count() == trips.count()
+    # A new session's catalog may not know the replica any more.
+    spark.sql("DROP TABLE replica.trips_copy")
+    trips.limit(50).write.mode("append").parquet(f"{scratch}/trips.parquet")
+    assert jobs.table_copy_job(spark, scratch).count() == trips.count() + 50
+    assert jobs.table_copy_job(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/trips.parquet").count()
+    assert jobs.table_copy_job(spark, scratch).count() == trips.count() + 50
