@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from lakeshore.ml import clustering, features as feats, models
 from lakeshore.plans.trips import clean_trips
 from lakeshore.results import reuse, saved, write_new
-from lakeshore.session import job_dir, new_work_dir
+from lakeshore.session import job_dir, new_work_dir, table_path
 from lakeshore.sources.files import read_table_file
-from lakeshore.streaming.jobs import live_result, message_stream
+from lakeshore.streaming.jobs import live_result, message_job_dir, message_stream
 
 CORRELATION_COLUMNS = ["dropoff", "trip_distance", "PULocationID", "DOLocationID", "RatecodeID", "payment_type",
                        "fare", "extra", "duration", "pickup_hour", "pickup_day", "pickup_day_month",
@@ -88,19 +88,23 @@ def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return tuple(feats.split(features_job(spark, data_dir), (0.7, 0.3), SPLIT_SEED))
 
 
+def trip_job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of one job's results over the trip table."""
+    return job_dir(spark, name, table_path(data_dir, "trips"))
+
+
 def train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Fit a duration model on the training rows; save it and its predictions of the test rows for later jobs."""
     train_rows, test_rows = train_test(spark, data_dir)
     model = models.fit(train_rows, REGRESSORS[name]())
-    write_new(spark, job_dir(spark, f"model_{name}", data_dir), lambda path: models.save(model, path))
-    scored = models.score(model, test_rows)
-    return spark.read.parquet(
-        write_new(spark, job_dir(spark, f"predictions_{name}", data_dir), lambda path: scored.write.parquet(path)))
+    write_new(spark, trip_job_dir(spark, f"model_{name}", data_dir), lambda path: models.save(model, path))
+    folder = trip_job_dir(spark, f"predictions_{name}", data_dir)
+    return spark.read.parquet(write_new(spark, folder, models.score(model, test_rows).write.parquet))
 
 
 def trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
     """The duration model saved last; trained now only if none is saved."""
-    folder = job_dir(spark, f"model_{name}", data_dir)
+    folder = trip_job_dir(spark, f"model_{name}", data_dir)
     if saved(spark, folder) is None:
         train(spark, data_dir, name)
     return models.load(saved(spark, folder))
@@ -108,7 +112,7 @@ def trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
 
 def predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Test rows as scored when the duration model was trained last; trained now only if it never was."""
-    path = saved(spark, job_dir(spark, f"predictions_{name}", data_dir))
+    path = saved(spark, trip_job_dir(spark, f"predictions_{name}", data_dir))
     return spark.read.parquet(path) if path else train(spark, data_dir, name)
 
 
@@ -150,7 +154,7 @@ def _cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of trips by distance, duration and fare; the fitted model is saved."""
     model, assigned = clustering.cluster_trips(_cluster_rows(spark, data_dir), 3, 1)
-    write_new(spark, job_dir(spark, "model_kmeans", data_dir), lambda path: model.write().save(path))
+    write_new(spark, trip_job_dir(spark, "model_kmeans", data_dir), model.write().save)
     return assigned.select("tripID", "cluster", F.col("center_trip_distance").alias("center_distance"),
                            "center_duration", "center_fare")
 
@@ -191,7 +195,7 @@ def training_pipeline_job(spark: SparkSession, data_dir: str, work: str | None =
     stage that finished there is not done again. Name a new folder to train on
     changed trips.
     """
-    work = work or job_dir(spark, "duration_training", data_dir)
+    work = work or trip_job_dir(spark, "duration_training", data_dir)
 
     def clean(path: str) -> None:
         clean_trips(read_table_file(spark, data_dir, "trips")).write.parquet(path)
@@ -225,5 +229,5 @@ def stream_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the decoded message stream with the saved forest; distinct pairs by error."""
     rows = feats.trip_features(message_stream(spark, data_dir).withColumn("tripID", F.col("sequenceNumber")))
     pairs = score_pairs(models.score(trained(spark, data_dir, "forest"), rows))
-    out = live_result(spark, pairs, "scored_pairs", job_dir(spark, "stream_scored_pairs", data_dir))
+    out = live_result(spark, pairs, "scored_pairs", message_job_dir(spark, "scored_pairs", data_dir))
     return out.select("actual", "prediction").orderBy(F.abs(F.col("prediction") - F.col("actual")).asc_nulls_last())

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job assumes: UTC clock, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -68,8 +69,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="lakeshore-ckpt-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -84,8 +84,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def job_dir(spark: SparkSession, name: str, source: str) -> str:
-    """The folder in which every run of a job over one source continues the work of the last."""
-    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    """The folder in which every run of a job over the files at ``source`` continues the work of the last.
+
+    Files may be added to a source; one whose oldest file has changed was
+    replaced, so its jobs start anew in another folder.
+    """
+    files = spark.read.format("binaryFile").load(source)
+    oldest = files.agg(F.min(F.struct("modificationTime", "path", "length")).cast("string")).first()[0]
+    key = hashlib.sha256(f"{source}\n{oldest}".encode()).hexdigest()[:12]
     return f"{ensure_checkpoint_dir(spark)}/lakeshore-jobs/{name}-{key}"
 
 

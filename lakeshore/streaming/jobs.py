@@ -25,19 +25,26 @@ from lakeshore.streaming.sources import read_file_stream
 
 LIVE = "live"
 FILES_PER_BATCH = 1000
+MESSAGE_LOG = "trip_messages.parquet*"
+TRIP_TABLE = "trips.parquet*"
 
 
 def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH,
-                   glob: str | None = "trip_messages.parquet*") -> DataFrame:
+                   glob: str | None = MESSAGE_LOG) -> DataFrame:
     """The message log in ``data_dir`` as a stream of decoded trips."""
     raw = read_file_stream(spark, data_dir, MESSAGES, "parquet", files_per_batch, glob)
     return decode_trip_messages(raw)
 
 
-def decode_messages_job(spark: SparkSession, data_dir: str, glob: str | None = "trip_messages.parquet*",
+def message_job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of one stream job over the message log in ``data_dir``."""
+    return job_dir(spark, f"stream_{name}", f"{data_dir}/{MESSAGE_LOG}")
+
+
+def decode_messages_job(spark: SparkSession, data_dir: str, glob: str | None = MESSAGE_LOG,
                         work: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Decoded messages appended exactly once to a Parquet folder."""
-    work = work or job_dir(spark, "stream_decoded", data_dir)
+    work = work or job_dir(spark, "stream_decoded", f"{data_dir}/{glob}" if glob else data_dir)
     run_append(message_stream(spark, data_dir, files_per_batch, glob), f"{work}/data", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/data")
 
@@ -61,41 +68,42 @@ def updated_result(spark: SparkSession, stream: DataFrame, keys: list[str], work
 def passengers_by_location_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running passengers per pickup zone, busiest first."""
     stream = A.passengers_by_location(message_stream(spark, data_dir, files_per_batch))
-    out = live_result(spark, stream, "passengers_by_location", job_dir(spark, "stream_passengers_by_location", data_dir))
+    work = message_job_dir(spark, "passengers_by_location", data_dir)
+    out = live_result(spark, stream, "passengers_by_location", work)
     return out.orderBy(F.col("passenger_count").desc_nulls_last())
 
 
 def vendor_average_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running mean total per vendor, highest first."""
     stream = A.vendor_average(message_stream(spark, data_dir, files_per_batch))
-    out = live_result(spark, stream, "vendor_average", job_dir(spark, "stream_vendor_average", data_dir))
+    out = live_result(spark, stream, "vendor_average", message_job_dir(spark, "vendor_average", data_dir))
     return out.orderBy(F.col("avg_amount").desc_nulls_last())
 
 
 def vendor_daily_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Passengers, distance and total per vendor and pickup day, by date."""
     stream = A.vendor_daily(message_stream(spark, data_dir, files_per_batch))
-    out = live_result(spark, stream, "vendor_daily", job_dir(spark, "stream_vendor_daily", data_dir))
+    out = live_result(spark, stream, "vendor_daily", message_job_dir(spark, "vendor_daily", data_dir))
     return out.orderBy(F.col("date").asc_nulls_first())
 
 
 def windowed_passengers_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Passengers per pickup zone in tumbling ten-second windows, newest window and busiest zone first."""
     stream = A.windowed_passengers(message_stream(spark, data_dir, files_per_batch))
-    out = live_result(spark, stream, "windowed_passengers", job_dir(spark, "stream_windowed_passengers", data_dir))
+    out = live_result(spark, stream, "windowed_passengers", message_job_dir(spark, "windowed_passengers", data_dir))
     return out.orderBy(F.col("start").desc(), F.col("passenger_count").desc_nulls_last())
 
 
 def live_passengers_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Queryable table of running passengers per pickup zone, replaced after every micro-batch."""
     stream = A.passengers_by_location(message_stream(spark, data_dir, files_per_batch))
-    return live_result(spark, stream, "zone_passengers", job_dir(spark, "stream_zone_passengers", data_dir))
+    return live_result(spark, stream, "zone_passengers", message_job_dir(spark, "zone_passengers", data_dir))
 
 
 def payment_totals_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running totals and payment counts per payment type over the message stream."""
     stream = A.payment_totals(message_stream(spark, data_dir, files_per_batch))
-    work = job_dir(spark, "stream_payment_totals", data_dir)
+    work = message_job_dir(spark, "payment_totals", data_dir)
     return updated_result(spark, stream, ["payment_type"], work).select(
         "payment_type", "total_amount", "payments")
 
@@ -104,7 +112,7 @@ def route_traffic_job(spark: SparkSession, data_dir: str, files_per_batch: int =
     """Trips and passengers per route and pickup day over the message stream."""
     stream = A.route_traffic(message_stream(spark, data_dir, files_per_batch))
     keys = ["PULocationID", "DOLocationID", "date"]
-    return updated_result(spark, stream, keys, job_dir(spark, "stream_route_traffic", data_dir)).select(
+    return updated_result(spark, stream, keys, message_job_dir(spark, "route_traffic", data_dir)).select(
         *keys, "trips", "passenger_count", "passengers")
 
 
@@ -114,7 +122,7 @@ def zone_lookup_job(spark: SparkSession, data_dir: str, files_per_batch: int = F
     enriched = enrich_zones(message_stream(spark, data_dir, files_per_batch), zones).select(
         "sequenceNumber", "PULocationID", "DOLocationID", "PUBorough", "PUZone", "PUService_Zone",
         "DOBorough", "DOZone", "DOService_Zone", "passenger_count", "total_amount")
-    work = job_dir(spark, "stream_zone_lookup", data_dir)
+    work = message_job_dir(spark, "zone_lookup", data_dir)
     run_append(enriched, f"{work}/data", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/data")
 
@@ -136,7 +144,7 @@ def replicate(spark: SparkSession, source_dir: str, table: str, path: str, check
 def table_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the trip table as a stream, one file per micro-batch; a later run copies only new files."""
     create_zone(spark, "replica", zone_location(spark, "replica"))
-    work = job_dir(spark, "stream_trips_copy", data_dir)
+    work = job_dir(spark, "stream_trips_copy", f"{data_dir}/{TRIP_TABLE}")
     out = replicate(spark, data_dir, "replica.trips_copy", f"{work}/data", f"{work}/checkpoint",
-                    glob="trips.parquet*")
+                    glob=TRIP_TABLE)
     return out.select("tripID", "VendorID", "tpep_pickup_datetime", "PULocationID", "total_amount")

@@ -155,10 +155,17 @@ def test_registered_streams_read_only_new_files(spark, sf001, sf0001, scratch):
             got = job(spark, scratch)
             expected = batch(decode_trip_messages(spark.read.parquet(log))).select(*got.columns)
             assert_same_rows(spark_frame(got), spark_frame(expected), rel=1e-9)
-    offsets = spark.read.text(f"{job_dir(spark, 'stream_decoded', scratch)}/checkpoint/sources/0/*")
+    offsets = spark.read.text(f"{job_dir(spark, 'stream_decoded', log + '*')}/checkpoint/sources/0/*")
     assert offsets.filter("value like '%part-%'").count() == 3
 
 
+def test_a_replaced_log_is_read_anew(spark, sf001, scratch):
+    msgs = spark.read.parquet(f"{sf001}/trip_messages.parquet")
+    for rows in (300, 200):
+        msgs.limit(rows).write.mode("overwrite").parquet(f"{scratch}/trip_messages.parquet")
+        assert jobs.decode_messages_job(spark, scratch).count() == rows
+
+
 def test_table_copy_continues_after_a_restart(spark, sf001, sf0001, scratch):
     trips = spark.read.parquet(f"{sf001}/trips.parquet")
     trips.repartition(2).write.parquet(f"{scratch}/trips.parquet")
