@@ -44,11 +44,12 @@ class TokenBytes(dict):
             raise ValueError(f"{path}: tokens of this tokenizer depend on white space")
         self.marks = {"": b""} | dict(zip(MARKS, self.whole(list(MARKS))))
         # Many tokenizers hand a plain word in lower case to their model, each letter on its own rewritten, if at
-        # all. Where samples show that, this faster way is taken for words of Latin letters.
+        # all. Where samples with every Latin letter show that, this faster way is taken for words of such letters.
         split = self.tokenizer.pre_tokenizer
-        self.letters = {ord(c): split.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100)) if split and c.isalpha()}
+        latin = [c for c in map(chr, range(0x100)) if c.isalpha()]
+        self.letters = {ord(c): split.pre_tokenize_str(c)[0][0] for c in latin if split}
         self.plain = all(self.word(w.rstrip(MARKS)) + self.whole([w[-1]])[0] == self.whole([w])[0]
-                         for w in ("Two,", "Qwzxj.", "Größenwahnübung!", "Éêçàñó."))
+                         for w in ("Two,", "Qwzxj.", "Größenwahnübung!", "Éêçàñó.", *(f"n{c}{c}m." for c in latin)))
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -83,6 +83,13 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, odd, none):
     assert packing.pack(none, TOKENIZER).count() == 0
 
 
+def test_words_of_any_latin_letter_have_the_ids_of_the_tokenizer():
+    tokens = packing.TokenBytes(TOKENIZER)
+    words = ["nº", "mª", "µm,", "Nº."] + [w for c in map(chr, range(0x100)) if c.isalpha() for w in (c, f"n{c}", f"{c}m")]
+    assert tokens.plain
+    assert [tokens.encode(w) for w in words] == tokens.whole(words)
+
+
 @pytest.mark.parametrize("size", [64, 2048])
 def test_plan_places_all_in_few_sequences(size):
     rng = np.random.default_rng(4)
