@@ -2,7 +2,8 @@
 
 Text that says the same thing again compresses too well, and random characters
 hardly compress. Both are judged on the whole text and on chunks of fixed
-size, with limits for the length, since longer texts compress better.
+size, with limits for the length, since longer texts compress better. The last
+chunk ends with the text and may overlap the one before, so every byte is in one.
 """
 
 from __future__ import annotations
@@ -42,11 +43,12 @@ def counts(text: str) -> dict[str, int]:
 
 
 def ratios(data: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float, float]:
-    """Compressed part of the whole text, and the least and greatest one of its full chunks."""
+    """Compressed part of the whole text, and the least and greatest one of the chunks that cover it."""
     if not data:
         return 1.0, 1.0, 1.0
     whole = len(packer.compress(data)) / len(data)
-    chunks = [len(packer.compress(data[i:i + CHUNK])) / CHUNK for i in range(0, len(data) - CHUNK + 1, CHUNK)]
+    starts = [*range(0, len(data) - CHUNK, CHUNK), len(data) - CHUNK] if len(data) >= CHUNK else []
+    chunks = [len(packer.compress(data[i:i + CHUNK])) / CHUNK for i in starts]
     return whole, min(chunks, default=whole), max(chunks, default=whole)
 
 
