@@ -89,8 +89,8 @@ def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def trip_job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The lasting folder of one job's results over the trip table."""
-    return job_dir(spark, name, table_path(data_dir, "trips"))
+    """The lasting folder of one job's results over the trip table as it is now."""
+    return job_dir(spark, name, table_path(data_dir, "trips"), grows=False)
 
 
 def train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,7 +103,7 @@ def train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
-    """The duration model saved last; trained now only if none is saved."""
+    """The duration model saved last for these trips; trained now only if none is saved."""
     folder = trip_job_dir(spark, f"model_{name}", data_dir)
     if saved(spark, folder) is None:
         train(spark, data_dir, name)
@@ -111,7 +111,7 @@ def trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
 
 
 def predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Test rows as scored when the duration model was trained last; trained now only if it never was."""
+    """Test rows as scored when the model was trained last on these trips; trained now only if it never was."""
     path = saved(spark, trip_job_dir(spark, f"predictions_{name}", data_dir))
     return spark.read.parquet(path) if path else train(spark, data_dir, name)
 
@@ -192,8 +192,8 @@ def training_pipeline_job(spark: SparkSession, data_dir: str, work: str | None =
     """Clean, build features, split, train the penalised model, predict the test rows, report residuals.
 
     Each stage starts from what the one before it wrote to ``work``, and a
-    stage that finished there is not done again. Name a new folder to train on
-    changed trips.
+    stage that finished there is not done again. Changed trips get another folder
+    by default; with ``work``, name a new one for them.
     """
     work = work or trip_job_dir(spark, "duration_training", data_dir)
 

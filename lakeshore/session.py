@@ -83,15 +83,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, name: str, source: str) -> str:
+def job_dir(spark: SparkSession, name: str, source: str, grows: bool = True) -> str:
     """The folder in which every run of a job over the files at ``source`` continues the work of the last.
 
-    Files may be added to a source; one whose oldest file has changed was
-    replaced, so its jobs start anew in another folder.
+    A stream takes in files added to its source. If the oldest file has changed,
+    the source was replaced, so its jobs start anew in another folder. The result of
+    a whole table (``grows`` is False) holds only while no file is added, changed or removed.
     """
     files = spark.read.format("binaryFile").load(source)
-    oldest = files.agg(F.min(F.struct("modificationTime", "path", "length")).cast("string")).first()[0]
-    key = hashlib.sha256(f"{source}\n{oldest}".encode()).hexdigest()[:12]
+    file = F.struct("modificationTime", "path", "length")
+    every = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(file).cast("decimal(38,0)")))
+    state = files.agg((F.min(file) if grows else every).cast("string")).first()[0]
+    key = hashlib.sha256(f"{source}\n{state}".encode()).hexdigest()[:12]
     return f"{ensure_checkpoint_dir(spark)}/lakeshore-jobs/{name}-{key}"
 
 

@@ -195,6 +195,16 @@ def test_reports_use_the_saved_model(spark, data_root, monkeypatch):
     assert modeling.stream_score_job(spark, data_dir).count() > 0
 
 
+def test_added_trips_are_trained_on_and_scored(spark, data_root, scratch):
+    trips = spark.read.parquet(f"{data_root}/sf0.001/trips.parquet")
+    scored = []
+    for part in (0, 1):
+        trips.filter(F.pmod(F.xxhash64("tripID"), F.lit(2)) == part).write.mode("append").parquet(f"{scratch}/trips.parquet")
+        assert modeling.residuals_job(spark, scratch).count() == modeling.train_test(spark, scratch)[1].count()
+        scored.append(modeling.training_pipeline_job(spark, scratch).count())
+    assert scored[0] < scored[1] == modeling.training_pipeline_job(spark, f"{data_root}/sf0.001").count()
+
+
 def test_model_compare(spark, data_root):
     rows = {r.model: r for r in modeling.model_compare_job(spark, f"{data_root}/sf0.01").collect()}
     assert set(rows) == {"first_half", "second_half"}
