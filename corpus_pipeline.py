@@ -17,10 +17,8 @@ from lakeshore.session import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without text or without any letter."""
-    model = language_id.train(docs)
-    return language_id.identify(docs, model, lang_pred="_lang", score="_score").filter(
-        F.col("_lang") != language_id.UNKNOWN).select(docs.columns)
+    """Drop documents in no known language: those without a letter, or unlike all labelled ones."""
+    return language_id.keep_known(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import free_name
+from lakeshore.llm.common import crc_split, free_name
 
 ORDER = 3
 # Stands before every text, so that its first bytes have a full context.
@@ -170,3 +170,28 @@ def identify(docs: DataFrame, model: ContextTrees | None, text: str = "text", la
             .withColumns({lang_pred: F.when(F.col(f"{out}.letters"), F.col(f"{out}.best.lang")).otherwise(UNKNOWN),
                           score: F.when(F.col(f"{out}.letters"), F.col(f"{out}.best.score")).otherwise(0.0)})
             .drop(out))
+
+
+def keep_known(docs: DataFrame, lang: str = "lang", text: str = "text", slack: float = 2.0) -> DataFrame:
+    """The rows whose text is in one of the labelled languages.
+
+    A tenth of the labelled texts stays out of training and shows how many bits a
+    byte of known language costs. Texts that need more than ``slack`` times what 99 % of
+    these need, in the language where that is most, are in no known language, nor are
+    those without a letter. With too few labels to tell, all texts with a letter stay.
+    """
+    rows = docs.filter(F.col(text).rlike(r"\p{L}"))
+    unseen = crc_split(F.col(text), 10, 0)
+    model = train(rows.filter(~unseen), lang, text)
+    if model is None:
+        return rows
+
+    @F.arrow_udf("double")
+    def bits_per_byte(texts: pa.Array) -> pa.Array:
+        sizes = np.diff(_flat(texts)[1]) - ORDER
+        return pa.array(model.code_lengths(texts).min(1) / np.maximum(sizes, 1))
+
+    cost = bits_per_byte(F.concat(F.lit(PAD), F.lower(text)))
+    usual = (rows.filter(unseen & F.col(lang).isNotNull()).select(F.col(lang).alias("name"), cost.alias("bits"))
+             .groupBy("name").agg(F.percentile_approx("bits", 0.99).alias("bits")).agg(F.max("bits")).first()[0])
+    return rows if usual is None else rows.filter(cost <= slack * usual)
