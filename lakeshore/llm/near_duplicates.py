@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lakeshore.llm.common import connected, stored, worker_state
+from lakeshore.llm.common import connected, free_name, stored, worker_state
 
 # Two documents with 85 % of their shingles in common agree on all 8 rows of at least one of 40
 # bands with probability 1 - (1 - 0.85 ** 8) ** 40, which is 0.999997.
@@ -179,9 +179,13 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, shin
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies: of each group, the row with the smallest id stays.
+    """The documents without near copies: of each group, exactly one row with the smallest id stays.
 
-    Repeated rows of one id share their fate.
+    A row without an id stays only if no row of its group has one. Rows are told apart
+    by a number of their own, so repeated rows and rows without an id are copies like others.
     """
-    groups = group(docs, doc_id, text).filter("kept").select(F.col(doc_id).alias("kept_id")).distinct()
-    return docs.join(groups, docs[doc_id].eqNullSafe(groups["kept_id"]), "left_semi")
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(row).alias("row"))
+    kept = group(numbered.select(key.alias("key"), F.col(text).alias("text")), "key", "text").filter("kept")
+    return numbered.join(kept.select(F.col("key.row").alias(row)), row, "left_semi").select(docs.columns)

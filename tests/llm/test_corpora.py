@@ -48,10 +48,19 @@ def test_near_copies_of_odd_rows(odd, none):
     found = near_duplicates.group(odd)
     assert Counter(r.doc_id for r in found.collect()) == Counter(r.doc_id for r in odd.collect())
     assert all(r.component_id == r.doc_id for r in found.collect())
-    assert near_duplicates.keep_one(odd).count() == odd.count()
+    # One row is there twice.
+    assert near_duplicates.keep_one(odd).count() == odd.count() - 1
     assert near_duplicates.group(none).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    words = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(2, words[0]), (2, words[0]), (None, words[0]), (3, words[0] + " end"), (None, words[1]),
+            (None, words[1] + " end"), (None, words[2]), (2, words[2]), (2, "")]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:1]) for r in kept) == [(0, "b"), (2, ""), (2, "a"), (2, "c")]
+
+
 def test_connected_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in connected(links.filter("a != 20")).collect()} == {0, 21}
