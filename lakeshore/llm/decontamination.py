@@ -16,7 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: written without spaces, so each counts as a word.
+UNSPACED = (r"\u0E01-\u0E3A\u0E40-\u0E4E\u0E81-\u0ECE\u1000-\u1049\u1780-\u17D3\u3005-\u3007\u3041-\u309F\u30A1-\u30FA"
+            r"\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF")
+WORDS = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 BASE = 0x9E3779B97F4A7C15 | 1
 TILES = "array<struct<item_start:int,doc_start:int,length:int>>"
 
@@ -87,31 +90,35 @@ class Index:
         self.seed = seed
         self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in split for w in words), 1)}
         self.items = [(item, np.array([self.vocabulary[w] for w in words], np.int32)) for item, words in split]
-        hashed = [self.seeds(ids) for _, ids in self.items]
-        seeds = np.concatenate(hashed) if hashed else np.empty(0, np.uint64)
-        owner = np.repeat(np.arange(len(hashed)), [len(h) for h in hashed])
-        order = np.argsort(seeds, kind="stable")
-        self.sorted, self.owner = seeds[order], owner[order]
-
-    def seeds(self, ids: np.ndarray) -> np.ndarray:
-        """Hash of each run of ``seed`` words."""
+        # Hashes and their items by run length: the seed, or all of an item that is shorter.
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        lengths = np.array([min(seed, len(ids)) for _, ids in self.items], int)
+        for length in set(lengths.tolist()) - {0}:
+            owners = np.flatnonzero(lengths == length)
+            hashed = [self.seeds(self.items[i][1], length) for i in owners]
+            seeds, owner = np.concatenate(hashed), np.repeat(owners, [len(h) for h in hashed])
+            order = np.argsort(seeds, kind="stable")
+            self.tables[length] = seeds[order], owner[order]
+
+    def seeds(self, ids: np.ndarray, length: int) -> np.ndarray:
+        """Hash of each run of ``length`` words."""
         wide = _spread(ids)
-        total = np.zeros(max(len(ids) - self.seed + 1, 0), np.uint64)
-        for i in range(self.seed if len(total) else 0):
-            total = total * np.uint64(BASE) + wide[i:len(wide) - self.seed + 1 + i]
+        total = np.zeros(max(len(ids) - length + 1, 0), np.uint64)
+        for i in range(length if len(total) else 0):
+            total = total * np.uint64(BASE) + wide[i:len(wide) - length + 1 + i]
         return total
 
     def leaks(self, text: str | None, coverage: float) -> list[dict]:
         """Items of which the text's tiles cover at least the given share."""
         words = WORDS.findall((text or "").lower())
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words))
-        seeds = self.seeds(ids)
-        at = np.searchsorted(self.sorted, seeds)
-        hits = np.flatnonzero(self.sorted[np.minimum(at, len(self.sorted) - 1)] == seeds) if len(self.sorted) else []
         found: dict[int, list[int]] = {}
-        for place in hits:
-            for owner in set(self.owner[at[place]:np.searchsorted(self.sorted, seeds[place], "right")].tolist()):
-                found.setdefault(owner, []).append(int(place))
+        for length, (known, owners) in self.tables.items():
+            seeds = self.seeds(ids, length)
+            at = np.searchsorted(known, seeds)
+            for place in np.flatnonzero(known[np.minimum(at, len(known) - 1)] == seeds):
+                for owner in set(owners[at[place]:np.searchsorted(known, seeds[place], "right")].tolist()):
+                    found.setdefault(owner, []).append(int(place))
         out = []
         for owner, places in sorted(found.items()):
             item, own = self.items[owner]
@@ -127,7 +134,7 @@ class Index:
             region[shift] = ids[window]
             origin = np.zeros(len(region), np.int64)
             origin[shift] = window
-            tiles = tile(own, region, self.seed)
+            tiles = tile(own, region, min(self.seed, len(own)))
             covered = sum(length for _, _, length in tiles)
             if covered >= coverage * len(own):
                 out.append({"item_id": item, "item_words": len(own), "covered_words": covered,
@@ -141,9 +148,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks", text: str
 
     An entry has ``item_id``, ``item_words``, ``covered_words`` and the tiles. Words
     are compared in lower case without punctuation. An item counts when tiles of
-    at least ``seed`` words cover the share ``coverage`` of its words; items of fewer
-    than ``seed`` words, NULL texts and empty texts never match. A repeated item
-    is reported as often as it occurs.
+    at least ``seed`` words cover the share ``coverage`` of its words; an item of fewer
+    words must occur as a whole. In scripts without spaces, each character is a word.
+    NULL texts and empty texts never match. A repeated item is reported as often as it occurs.
 
     The benchmark goes to the executors in blocks of about ``block_chars``
     characters, so its size has no bound; documents are not shuffled at all.
