@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import (class_model, decontamination, language_id, near_duplicates, packing, quality_rules, resampling,
-                           secrets, sharding, warc)
+from lakeshore.llm import (class_model, collocations, decontamination, language_id, near_duplicates, packing, quality_rules,
+                           resampling, secrets, sharding, warc)
 from lakeshore.llm.common import crc_split, stored
 from lakeshore.session import table_path
 
@@ -111,3 +111,8 @@ def resampling_job(spark: SparkSession, data_dir: str, max_target: int = 50_000)
     weighted = resampling.weigh(docs, docs.join(F.broadcast(picked), "doc_id", "left_semi"))
     share = good / labelled if labelled else 1.0
     return resampling.resample(stored(weighted.drop("text"), "weights"), share, ["doc_id"])
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best, from all documents."""
+    return collocations.mine(spark.read.parquet(table_path(data_dir, "documents")))
