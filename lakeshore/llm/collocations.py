@@ -25,6 +25,8 @@ SIZE = 3
 CHUNK = 16 << 20
 # Windows of three word numbers below this fit into 63 bits.
 MOST_WORDS = (1 << 21) - 2
+# Windows are dealt over so many places, and these over the tasks.
+PLACES = 1 << 20
 
 
 def split_words(texts: list[bytes]) -> pa.Array:
@@ -33,12 +35,12 @@ def split_words(texts: list[bytes]) -> pa.Array:
     return pc.ascii_split_whitespace(pa.array([said.strip()], pa.large_binary()).cast(pa.large_string())).values
 
 
-def windows(said: pa.Array, common: set[str]) -> Iterator[tuple[np.ndarray, list[pa.Array], np.ndarray]]:
-    """Distinct padded windows, with the group of tasks that counts each, and how often each occurs.
+def windows(said: pa.Array, common: set[str]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]]:
+    """Distinct windows: where each is counted, how often it occurs, its first word, and those after it.
 
-    A padded place is NULL. Windows meet by their first word. Those led by a ``common`` word
+    Padded places are left out. Windows meet by their first word. Those led by a ``common`` word
     are spread by their second word as well, and by the third if the second is common too;
-    the group is negative then, as no task sees all windows of such a pair.
+    the place is negative then, as no task sees all windows of such a pair.
     """
     for start in range(0, len(said), MOST_WORDS - SIZE):
         part = said.slice(start, MOST_WORDS).dictionary_encode()
@@ -57,20 +59,21 @@ def windows(said: pa.Array, common: set[str]) -> Iterator[tuple[np.ndarray, list
         code = np.array([zlib.crc32(w.encode()) for w in spelled] + [0], np.int64)
         hot = np.array([w in common for w in spelled] + [False])
         meet = code[lead] + np.where(hot[lead], 3 * code[second], 0)
-        meet = np.where(hot[lead] & hot[second], -1 - meet - 5 * code[third], meet)
-        words = words.cast(pa.string())
-        yield meet, [words.take(pa.array(c, mask=c == pad)) for c in (lead, second, third)], n
+        meet = np.where(hot[lead] & hot[second], -1 - (meet + 5 * code[third]) % PLACES, meet % PLACES)
+        one, two, three = (words.take(pa.array(c, mask=c == pad)) for c in (lead, second, third))
+        both = pc.binary_join_element_wise(two, three, pa.scalar(" ", two.type))
+        yield meet, n, one, pc.coalesce(both, two, pa.scalar("", two.type))
 
 
 def count_windows(texts: DataFrame, common: set[str]) -> DataFrame:
-    """Windows of the texts, counted inside each task: ``meet``, ``grp``, ``w1``, ``w2``, ``w3``, ``n``."""
-    names = ["meet", "grp", "w1", "w2", "w3", "n"]
+    """Windows of the texts, counted inside each task: ``meet``, ``n``, ``grp``, first word ``w1`` and the ``rest``."""
+    names = ["meet", "n", "grp", "w1", "rest"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(name: str) -> Iterator[pa.RecordBatch]:
-            for meet, columns, n in windows(split_words(held.pop(name)), common):
-                yield pa.RecordBatch.from_arrays([pa.array(meet), pa.array([name] * len(n), pa.string()), *columns,
-                                                  pa.array(n)], names)
+            for meet, n, first, rest in windows(split_words(held.pop(name)), common):
+                yield pa.RecordBatch.from_arrays([pa.array(meet), pa.array(n), pa.array([name] * len(n), pa.string()),
+                                                  first.cast(pa.string()), rest.cast(pa.string())], names)
 
         held: dict[str, list[bytes]] = {}
         length: dict[str, int] = {}
@@ -84,7 +87,7 @@ def count_windows(texts: DataFrame, common: set[str]) -> DataFrame:
         for name in list(held):
             yield from rows(name)
 
-    return texts.mapInArrow(count, "meet long, grp string, w1 string, w2 string, w3 string, n long")
+    return texts.mapInArrow(count, "meet long, n long, grp string, w1 string, rest string")
 
 
 def common_words(texts: DataFrame, share: float = 1e-4, most_texts: int = 5000) -> set[str]:
@@ -107,18 +110,18 @@ def count_phrases(docs: DataFrame, least: int, text: str = "text", group: str =
     texts = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("grp"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     spread = count_windows(texts, common_words(texts)).repartition("meet")
-    longest = (spread.groupBy("meet", "grp", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
-               .filter((F.col("n") >= least) & F.col("w3").isNotNull()))
-    # Reading w3 for the pairs too lets both sums share one shuffle.
-    pairs = (spread.groupBy("meet", "grp", "w1", "w2").agg(F.sum("n").alias("n"), F.count("w3").alias("followed"))
-             .filter("followed >= 0"))
+    # Whether a window is full is asked of the sums: asked of the rows, it would cost a shuffle of its own.
+    longest = (spread.groupBy("meet", "grp", "w1", "rest").agg(F.sum("n").alias("n"), F.max(F.instr("rest", " ")).alias("full"))
+               .filter((F.col("n") >= least) & (F.col("full") > 0)))
+    second = F.expr("nullif(substring_index(rest, ' ', 1), '')")
+    pairs = spread.groupBy("meet", "grp", "w1", second.alias("w2")).agg(F.sum("n").alias("n"))
     # Second words of rare pairs are no longer needed; their counts still belong to the first word.
     kept = pairs.withColumn("w2", F.when((F.col("n") >= least) | (F.col("meet") < 0), F.col("w2")))
     shorter = (kept.rollup("grp", "w1", "w2").agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
                .filter((F.col("level") == 3) | (F.col("n") >= least) & ((F.col("level") == 1) | F.col("w2").isNotNull())))
     size = F.when(F.col("level") == 0, 2).when(F.col("level") == 1, 1).when(F.col("level") == 3, 0)
     phrases = shorter.select("grp", F.concat_ws(" ", "w1", "w2").alias("phrase"), size.alias("size"), "n").unionByName(
-        longest.select("grp", F.concat_ws(" ", "w1", "w2", "w3").alias("phrase"), F.lit(3).alias("size"), "n"))
+        longest.select("grp", F.concat_ws(" ", "w1", "rest").alias("phrase"), F.lit(3).alias("size"), "n"))
     return stored(phrases.filter("size is not null"), "phrases")
 
 
