@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (class_model, collocations, decontamination, language_id, near_duplicates, packing, quality_rules,
-                           resampling, secrets, sharding, warc)
+                           resampling, secrets, sharding, toxicity, warc)
 from lakeshore.llm.common import crc_split, stored
 from lakeshore.session import table_path
 
@@ -116,3 +116,17 @@ def resampling_job(spark: SparkSession, data_dir: str, max_target: int = 50_000)
 def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words hold together best, from all documents."""
     return collocations.mine(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity.
+
+    A third of the documents, chosen by a checksum of the id, is held out of
+    training so that the scores can be judged on it.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).filter("toxic is not null").select("doc_id", "toxic")
+    held_out = crc_split(F.col("doc_id"), 3, 1)
+    model = toxicity.train(docs.filter(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
