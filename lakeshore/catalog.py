@@ -24,21 +24,28 @@ def create_zone(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 
 def reset_zone(spark: SparkSession, name: str, location: str, protected: list[str] = ()) -> DataFrame:
-    """Drop a zone with its tables and recreate it empty.
+    """Take all tables out of a zone, or create it, and describe it.
 
-    Dropping with CASCADE deletes the zone's managed files, so only a zone this
-    process created at this location may be reset, and the location must not
-    contain, or lie inside, any ``protected`` folder (such as raw data).
+    A zone that this process created is dropped with its managed files and created again at
+    ``location``, which must not contain, or lie inside, any ``protected`` folder (such as raw
+    data). One left by an earlier process stays and loses its tables and views, but no
+    file; if it has managed tables, whose files would go with them, it is refused.
     """
     loc = location.rstrip("/")
     for p in protected:
         p = p.rstrip("/")
         if loc == p or p.startswith(loc + "/") or loc.startswith(p + "/"):
             raise ValueError(f"zone location {location} overlaps protected folder {p}")
-    if spark.catalog.databaseExists(name) and (name, loc) not in _CREATED_ZONES:
-        raise ValueError(f"zone {name} at {location} was not created here; it is not dropped")
-    spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)} CASCADE")
-    _CREATED_ZONES.discard((name, loc))
+    own = {zone for zone in _CREATED_ZONES if zone[0] == name}
+    if own:
+        spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)} CASCADE")
+        _CREATED_ZONES.difference_update(own)
+    elif spark.catalog.databaseExists(name):
+        tables = [t for t in spark.catalog.listTables(name) if not t.isTemporary]
+        if managed := [t.name for t in tables if t.tableType == "MANAGED"]:
+            raise ValueError(f"zone {name} was not created here and has managed tables {managed}; it is not reset")
+        for t in tables:
+            spark.sql(f"DROP {'VIEW' if t.tableType == 'VIEW' else 'TABLE'} {_quote(name)}.{_quote(t.name)}")
     return create_zone(spark, name, location)
 
 
