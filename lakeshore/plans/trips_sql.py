@@ -150,3 +150,14 @@ firsts AS (SELECT RatecodeID, min(tripID) AS tripID FROM trips WHERE RatecodeID
 SELECT f.RatecodeID, t.tripID, t.trip_distance, t.total_amount
 FROM firsts f JOIN trips t ON t.tripID = f.tripID
 """
+
+TRIPS_DEDUPLICATED_SQL = f"""
+SELECT *, 1 AS uploads FROM {TRIPS_UTC}
+WHERE VendorID IS NULL OR tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL OR trip_distance IS NULL
+UNION ALL
+SELECT *, count(*) OVER key AS uploads FROM {TRIPS_UTC}
+WHERE VendorID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND trip_distance IS NOT NULL
+WINDOW key AS (PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance)
+QUALIFY tripID = min(tripID) OVER key
+"""
