@@ -19,17 +19,18 @@ def cluster_trips(df: DataFrame, k: int = 3, seed: int = 1, features: list[str]
 
     Iterations run until no centre moves by more than ``tol``, so each row's centre
     is the nearest one and each centre is the mean of its rows; if that takes more
-    than ``max_iter`` of them, the call fails. The reported centre is that mean,
+    than ``max_iter`` of them, the fit is done again with twice as many. The reported centre is that mean,
     computed from the final assignment. A row without one of the features belongs
     to no cluster: its cluster and centre are NULL.
     """
     missing = reduce(or_, [F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in features])
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(df.filter(~missing))
     # KMeans persists its own vector instances for the iterations when its input is not cached.
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                   predictionCol="cluster").fit(assembled)
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
+    model = means.fit(assembled)
+    while model.summary.numIter >= means.getMaxIter():
+        means.setMaxIter(2 * means.getMaxIter())
+        model = means.fit(assembled)
     assigned = model.transform(assembled).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"center_{c}") for c in features])
     placed = assigned.join(F.broadcast(centres), "cluster")

@@ -226,8 +226,13 @@ def score_pairs(scored: DataFrame) -> DataFrame:
 
 
 def stream_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the decoded message stream with the saved forest; distinct pairs by error."""
+    """Score the decoded message stream with the saved forest; distinct pairs by error.
+
+    After the forest was trained anew, the stream starts over with the new one.
+    """
     rows = feats.trip_features(message_stream(spark, data_dir).withColumn("tripID", F.col("sequenceNumber")))
-    pairs = score_pairs(models.score(trained(spark, data_dir, "forest"), rows))
-    out = live_result(spark, pairs, "scored_pairs", message_job_dir(spark, "scored_pairs", data_dir))
+    model = trained(spark, data_dir, "forest")
+    pairs = score_pairs(models.score(model, rows))
+    used = saved(spark, trip_job_dir(spark, "model_forest", data_dir))
+    out = live_result(spark, pairs, "scored_pairs", message_job_dir(spark, "scored_pairs", data_dir, used))
     return out.select("actual", "prediction").orderBy(F.abs(F.col("prediction") - F.col("actual")).asc_nulls_last())

@@ -83,18 +83,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, name: str, source: str, grows: bool = True) -> str:
+def source_state(spark: SparkSession, source: str, grows: bool = False) -> str:
+    """Text that changes when a file at ``source`` is added, changed or removed; with ``grows``, when the oldest changes."""
+    files = spark.read.format("binaryFile").load(source)
+    file = F.struct("modificationTime", "path", "length")
+    every = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(file).cast("decimal(38,0)")))
+    return str(files.agg((F.min(file) if grows else every).cast("string")).first()[0])
+
+
+def job_dir(spark: SparkSession, name: str, source: str, grows: bool = True, uses: str = "") -> str:
     """The folder in which every run of a job over the files at ``source`` continues the work of the last.
 
     A stream takes in files added to its source. If the oldest file has changed,
     the source was replaced, so its jobs start anew in another folder. The result of
     a whole table (``grows`` is False) holds only while no file is added, changed or removed.
+    ``uses`` names whatever else the results depend on, such as a model: another one means another folder.
     """
-    files = spark.read.format("binaryFile").load(source)
-    file = F.struct("modificationTime", "path", "length")
-    every = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(file).cast("decimal(38,0)")))
-    state = files.agg((F.min(file) if grows else every).cast("string")).first()[0]
-    key = hashlib.sha256(f"{source}\n{state}".encode()).hexdigest()[:12]
+    state = source_state(spark, source, grows)
+    key = hashlib.sha256(f"{source}\n{state}{uses}".encode()).hexdigest()[:12]
     return f"{ensure_checkpoint_dir(spark)}/lakeshore-jobs/{name}-{key}"
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.catalog import create_zone
 from lakeshore.plans.trips import enrich_zones
-from lakeshore.session import job_dir, zone_location
+from lakeshore.session import job_dir, source_state, table_path, zone_location
 from lakeshore.sources.files import read_table_file
 from lakeshore.sources.schemas import MESSAGES, TRIPS
 from lakeshore.streaming import aggregates as A
@@ -22,6 +22,7 @@ from lakeshore.streaming.messages import decode_trip_messages
 from lakeshore.streaming.sinks import (current_from_updates, run_append, run_append_table, run_complete, run_update,
                                        switch_table)
 from lakeshore.streaming.sources import read_file_stream
+from lakeshore.streaming.trip_load import load_trips
 
 LIVE = "live"
 FILES_PER_BATCH = 1000
@@ -36,9 +37,9 @@ def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FI
     return decode_trip_messages(raw)
 
 
-def message_job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The lasting folder of one stream job over the message log in ``data_dir``."""
-    return job_dir(spark, f"stream_{name}", f"{data_dir}/{MESSAGE_LOG}")
+def message_job_dir(spark: SparkSession, name: str, data_dir: str, uses: str = "") -> str:
+    """The lasting folder of one stream job over the message log in ``data_dir`` and whatever else it ``uses``."""
+    return job_dir(spark, f"stream_{name}", f"{data_dir}/{MESSAGE_LOG}", uses=uses)
 
 
 def decode_messages_job(spark: SparkSession, data_dir: str, glob: str | None = MESSAGE_LOG,
@@ -122,11 +123,17 @@ def zone_lookup_job(spark: SparkSession, data_dir: str, files_per_batch: int = F
     enriched = enrich_zones(message_stream(spark, data_dir, files_per_batch), zones).select(
         "sequenceNumber", "PULocationID", "DOLocationID", "PUBorough", "PUZone", "PUService_Zone",
         "DOBorough", "DOZone", "DOService_Zone", "passenger_count", "total_amount")
-    work = message_job_dir(spark, "zone_lookup", data_dir)
+    work = message_job_dir(spark, "zone_lookup", data_dir, source_state(spark, table_path(data_dir, "taxi_zones")))
     run_append(enriched, f"{work}/data", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/data")
 
 
+def trip_load_job(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Every message of the log once: loaded into the trip table, or set aside with the reason."""
+    messages = read_file_stream(spark, data_dir, MESSAGES, "parquet", files_per_batch, MESSAGE_LOG)
+    return load_trips(messages, message_job_dir(spark, "trip_load", data_dir))
+
+
 def replicate(spark: SparkSession, source_dir: str, table: str, path: str, checkpoint: str,
               glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Copy a growing (append-only) trip folder into a table, exactly once across restarts.

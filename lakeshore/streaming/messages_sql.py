@@ -144,3 +144,23 @@ SELECT PULocationID, CAST(sum(passenger_count) AS BIGINT) AS passenger_count FRO
 STREAM_TABLE_COPY_SQL = f"""
 SELECT tripID, VendorID, tpep_pickup_datetime, PULocationID, total_amount FROM {TRIPS_UTC}
 """
+
+# Place of each field that is not text.
+_TYPED = {2: "tpep_pickup_datetime", 3: "tpep_dropoff_datetime", 4: "passenger_count", 5: "trip_distance",
+          **{11 + i: name for i, name in enumerate(_AMOUNTS)}}
+_UNREADABLE = " OR ".join(f"(d.{name} IS NULL AND x.g[{place}] <> 'null')" for place, name in _TYPED.items())
+
+STREAM_TRIP_LOAD_SQL = f"""
+WITH x AS (SELECT DISTINCT sequenceNumber, body, string_split(replace(replace(decode(body), '[', ''), ']', ''), ',') AS g
+           FROM trip_messages),
+dec AS ({DECODED_MESSAGES_SQL}),
+d AS (SELECT DISTINCT * FROM dec),
+r AS (SELECT d.*, CASE WHEN x.body IS NULL THEN 'no_body' WHEN len(x.g) <> 17 THEN 'field_count'
+                       WHEN {_UNREADABLE} THEN 'unreadable' END AS reason
+      FROM d JOIN x USING (sequenceNumber))
+SELECT sequenceNumber, enqueuedTime, reason, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+       trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, {", ".join(_AMOUNTS)}
+FROM r WHERE reason IS NULL
+UNION ALL
+SELECT sequenceNumber, enqueuedTime, reason, {", ".join(["NULL"] * 17)} FROM r WHERE reason IS NOT NULL
+"""

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from lakeshore.results import enter, newest
 
 
-def _run(writer, trigger: dict | None):
+def start_and_wait(writer, trigger: dict | None):
+    """Run a stream until it has caught up (or as ``trigger`` says); its failure is raised here."""
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -41,7 +42,7 @@ def run_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | No
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _run(writer, trigger)
+    start_and_wait(writer, trigger)
     return path
 
 
@@ -81,7 +82,7 @@ def run_complete(stream: DataFrame, root: str, checkpoint: str, table: str | Non
         if table:
             switch_table(batch.sparkSession, table, folder)
 
-    _run(stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    start_and_wait(stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(publish), trigger)
     folder = newest(stream.sparkSession, log)
     if table and folder:
@@ -102,14 +103,27 @@ def run_update(stream: DataFrame, root: str, checkpoint: str, trigger: dict | No
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(f"{root}/batch={batch_id:012d}/attempt={time.time_ns()}")
 
-    _run(stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    start_and_wait(stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(publish), trigger)
     return root
 
 
 def current_from_updates(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The current result of an update-mode changelog: the latest row per key (NULL keys included)."""
+    """The current result of an update-mode changelog: the latest row per key (NULL keys included).
+
+    What was merged before is kept beside the changelog, so only changes since then are read. If
+    there are any, the merged result is written anew.
+    """
+    merged = newest(spark, f"{root}-merged/log")
     log = spark.read.parquet(root)
-    values = [c for c in log.columns if c not in keys and c not in ("batch", "attempt")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("batch", "attempt")).alias("_v"))
-    return latest.select(*keys, "_v.*")
+    if merged:
+        log = log.filter(F.col("batch") > int(merged.rsplit("-", 1)[1]))
+    last = log.agg(F.max("batch")).first()[0]
+    if last is not None:
+        rows = log.unionByName(spark.read.parquet(merged)) if merged else log
+        values = [c for c in rows.columns if c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("batch", "attempt")).alias("_v"))
+        merged = f"{root}-merged/{time.time_ns()}-{last}"
+        latest.select(*keys, "_v.*").write.parquet(merged)
+        enter(spark, f"{root}-merged/log", merged)
+    return spark.read.parquet(merged).drop("batch", "attempt")

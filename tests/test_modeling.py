@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakeshore.ml import clustering, features as feats, models
 from lakeshore.plans import modeling, modeling_sql
 from lakeshore.results import saved
+from lakeshore.streaming.messages import decode_trip_messages
 from tests.oracle import check_against_sql
 
 CASES = [
@@ -142,7 +143,6 @@ def test_stream_scoring_equals_batch(spark, data_root):
     streamed = modeling.stream_score_job(spark, data_dir)
     train, _ = modeling.train_test(spark, data_dir)
     model = models.fit(train, models.forest(30, 3))
-    from lakeshore.streaming.messages import decode_trip_messages
     rows = feats.trip_features(decode_trip_messages(spark.read.parquet(f"{data_dir}/trip_messages.parquet"))
                                .withColumn("tripID", F.col("sequenceNumber")))
     batch = modeling.score_pairs(models.score(model, rows)).select("actual", "prediction")
@@ -237,3 +237,29 @@ def test_models_are_judged_on_the_same_rows(spark, data_root):
     rows = {r["model"]: r["rows"] for r in modeling.metrics_job(spark, f"{data_root}/odd").collect()}
     assert len(rows) == 3 and len(set(rows.values())) == 1
 
+
+
+def test_stream_scoring_follows_a_new_forest(spark, data_root, scratch):
+    """More trips mean a new forest; the stream's result then equals one batch scored with it."""
+    source = f"{data_root}/sf0.001"
+    trips = spark.read.parquet(f"{source}/trips.parquet")
+    spark.read.parquet(f"{source}/trip_messages.parquet").write.parquet(f"{scratch}/trip_messages.parquet")
+    trips.write.parquet(f"{scratch}/trips.parquet")
+    first = modeling.stream_score_job(spark, scratch).collect()
+    slower = trips.withColumn("tpep_dropoff_datetime", F.col("tpep_dropoff_datetime") + F.expr("interval 20 minutes"))
+    slower.withColumn("tripID", -F.col("tripID")).write.mode("append").parquet(f"{scratch}/trips.parquet")
+    streamed = modeling.stream_score_job(spark, scratch)
+    rows = feats.trip_features(decode_trip_messages(spark.read.parquet(f"{scratch}/trip_messages.parquet"))
+                               .withColumn("tripID", F.col("sequenceNumber")))
+    scored = models.score(modeling.trained(spark, scratch, "forest"), rows)
+    batch = modeling.score_pairs(scored).select("actual", "prediction")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert sorted(first) != sorted(streamed.collect())
+
+
+def test_clustering_goes_on_until_it_settles(spark):
+    rows = spark.createDataFrame([(float(i * i % 977), i % 50, float(i % 13)) for i in range(2000)],
+                                 "trip_distance double, duration int, fare double")
+    usual, hurried = (clustering.cluster_trips(rows, max_iter=n)[1] for n in (200, 2))
+    centres = ["center_trip_distance", "center_duration", "center_fare"]
+    assert sorted(usual.select(centres).distinct().collect()) == sorted(hurried.select(centres).distinct().collect())

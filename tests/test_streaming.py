@@ -176,3 +176,13 @@ def test_table_copy_continues_after_a_restart(spark, sf001, sf0001, scratch):
     assert jobs.table_copy_job(spark, scratch).count() == trips.count() + 50
     assert jobs.table_copy_job(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/trips.parquet").count()
     assert jobs.table_copy_job(spark, scratch).count() == trips.count() + 50
+
+
+def test_zone_lookup_follows_a_new_zone_list(spark, data_root, scratch):
+    for name in ("trip_messages", "taxi_zones"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = jobs.zone_lookup_job(spark, scratch).count()
+    zones = spark.read.parquet(f"{data_root}/sf0.001/taxi_zones.parquet").withColumn("Borough", F.lit("Renamed"))
+    zones.write.mode("overwrite").parquet(f"{scratch}/taxi_zones.parquet")
+    after = jobs.zone_lookup_job(spark, scratch)
+    assert after.count() == before and after.select("PUBorough").distinct().collect() == [("Renamed",)]
