@@ -16,10 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.common import stored
+
 # Thai, Lao, Burmese, Khmer, kana and Chinese characters: written without spaces, so each counts as a word.
 UNSPACED = (r"\u0E01-\u0E3A\u0E40-\u0E4E\u0E81-\u0ECE\u1000-\u1049\u1780-\u17D3\u3005-\u3007\u3041-\u309F\u30A1-\u30FA"
             r"\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF")
 WORDS = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
+# Characters that say about as much as a word's three letters.
+DENSE = re.compile(f"[{UNSPACED}]")
 BASE = 0x9E3779B97F4A7C15 | 1
 TILES = "array<struct<item_start:int,doc_start:int,length:int>>"
 
@@ -82,11 +86,16 @@ def tile(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int,
     return tiles
 
 
+def telling(words: list[str], least_letters: int) -> bool:
+    """Whether a text of these words is long enough that its presence elsewhere is no chance: three words and some letters."""
+    return len(words) >= 3 and sum(3 if DENSE.match(w) else len(w) for w in words) >= least_letters
+
+
 class Index:
     """Words and seeds of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]], seed: int):
-        split = [(item, WORDS.findall(text.lower())) for item, text in items]
+    def __init__(self, items: list[tuple[int, str]], seed: int, least_letters: int):
+        split = [(item, words) for item, text in items if telling(words := WORDS.findall(text.lower()), least_letters)]
         self.seed = seed
         self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in split for w in words), 1)}
         self.items = [(item, np.array([self.vocabulary[w] for w in words], np.int32)) for item, words in split]
@@ -143,27 +152,31 @@ class Index:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks", text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", seed: int = 5, coverage: float = 0.6, block_chars: int = 20_000_000) -> DataFrame:
+               item_text: str = "text", seed: int = 5, coverage: float = 0.6, least_letters: int = 12,
+               block_chars: int = 20_000_000) -> DataFrame:
     """Add an array of the benchmark items that each document gives away.
 
     An entry has ``item_id``, ``item_words``, ``covered_words`` and the tiles. Words
     are compared in lower case without punctuation. An item counts when tiles of
     at least ``seed`` words cover the share ``coverage`` of its words; an item of fewer
-    words must occur as a whole. In scripts without spaces, each character is a word.
-    NULL texts and empty texts never match. A repeated item is reported as often as it occurs.
+    words must occur as a whole. In scripts without spaces, each character is a word of three letters.
+    Items of fewer than three words or ``least_letters`` letters occur anywhere by chance and never count. NULL texts and empty texts never match. A repeated item is reported as often as it occurs.
 
-    The benchmark goes to the executors in blocks of about ``block_chars``
-    characters, so its size has no bound; documents are not shuffled at all.
+    The benchmark goes to the executors in blocks of about ``block_chars`` characters, one after another,
+    and what was found is written in between, so no process ever holds more than one block. Documents are not shuffled.
     """
     items = items.filter(F.col(item_text).isNotNull()).select(F.col(item_id).cast("long"), F.col(item_text))
     chars = items.agg(F.sum(F.length(item_text))).first()[0] or 0
     blocks = int(chars // block_chars) + 1
     kind = f"array<struct<item_id:long,item_words:int,covered_words:int,tiles:{TILES}>>"
-    found = []
+    found = docs
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block)
-        found.append(_search(Index([tuple(r) for r in part.collect()], seed), coverage, kind)(F.col(text)))
-    return docs.withColumn(name, F.concat(*found) if len(found) > 1 else found[0])
+        leaks = _search(Index([tuple(r) for r in part.collect()], seed, least_letters), coverage, kind)(F.col(text))
+        found = found.withColumn(name, leaks if block == 0 else F.concat(name, leaks))
+        if blocks > 1:
+            found = stored(found, "leaks")
+    return found
 
 
 def _search(index: Index, coverage: float, kind: str):
