@@ -1,21 +1,22 @@
 """Class-based bigram language model over words grouped by exchange clustering.
 
 A word's probability is that of its class after the class before it, times that
-of the word within its class. Clustering moves one unit after another to the
-class that makes the training text most likely. The most frequent words are
-units of their own; all other words share units by their last letters, so that
-words never seen have a class too.
+of the word within its class. Exchange clustering moves words to the class that makes the
+training text most likely. The most frequent words start it, one at a time. Then all
+frequent words change classes in rounds: Spark counts which classes stand around
+each word, and each moves to the class whose company is most like its own, until that pays no more.
+Rare words share classes by their last letters, so that words never seen have a class too.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +25,40 @@ from lakeshore.llm.common import free_name, stored
 # Stands for the end of a text; no word is empty.
 END = ""
 ENDINGS = 256
+# Words whose neighbours are added up in one task.
+BLOCK = 1024
 
 
-def count_words(texts: DataFrame, text: str, most: int = 500_000) -> DataFrame:
-    """How often each word occurs in all texts: ``word``, ``n``. Tasks count first, ``most`` words at a time."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[str] = Counter()
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The words of all texts, A-Z in lower case and an end after each text, and how many each text has.
+
+    Words are given as places in an array of distinct words.
+    """
+    empty = pa.scalar("", pa.large_string())
+    clean = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")).cast(pa.large_string()))
+    # A blank at the end leaves one empty word behind it: the end.
+    ended = pc.if_else(pc.equal(clean, empty), empty, pc.binary_join_element_wise(clean, empty, pa.scalar(" ", empty.type)))
+    split = pc.ascii_split_whitespace(ended)
+    said = split.flatten().dictionary_encode()
+    return said.indices.to_numpy(), said.dictionary, pc.list_value_length(split).to_numpy()
+
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())],
-                                              ["word", "n"])
+def slices(texts: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:
+    """Slices of about ``most`` bytes; no text is cut."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start)
+
+
+def count_words(texts: DataFrame, text: str) -> DataFrame:
+    """How often each word occurs in all texts: ``word``, ``n``. Tasks count first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one in batch.column(0):
-                total.update(tokens(one.as_py()))
-                if len(total) > most:
-                    yield rows()
-                    total.clear()
-        yield rows()
+            for part in slices(batch.column(0)):
+                at, words, _ = coded_words(part)
+                yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(np.bincount(at, minlength=len(words)))],
+                                                 ["word", "n"])
 
     return texts.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -62,21 +80,106 @@ class Units:
         return len(self.number) + zlib.crc32(word[-2:].encode()) % ENDINGS if found is None else found
 
 
-def count_pairs(texts: DataFrame, text: str, units: Units) -> np.ndarray:
-    """How often each unit follows each other one; a text starts after an end."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(units.size ** 2, np.int64)
+def code_texts(texts: DataFrame, text: str, units: Units) -> DataFrame:
+    """All texts as numbers of units, written once for the passes that follow: many texts in each ``data``."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one in batch.column(0):
-                row = np.array([units.of(w) for w in tokens(one.as_py())])
-                np.add.at(total, np.concatenate([row[-1:], row[:-1]]) * units.size + row, 1)
+            for part in slices(batch.column(0)):
+                at, words, _ = coded_words(part)
+                row = np.array([units.of(w) for w in words.to_pylist()], np.int32)[at]
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes()], pa.binary())], ["data"])
+
+    return stored(texts.select(text).mapInArrow(code, "data binary"), "coded")
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for data in batch.column(0):
+            yield np.frombuffer(data.as_py(), np.int32).astype(np.int64)
+
+
+def count_pairs(coded: DataFrame, seed: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` seeds follows each other one; ``seed`` tells that of each unit. Texts start after an end."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size ** 2, np.int64)
+        for units in rows_of(batches):
+            row = seed[units]
+            total += np.bincount(np.roll(row, 1) * size + row, minlength=len(total))
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
-    found = texts.select(text).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(units.size ** 2)
+    found = coded.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(size ** 2)
     table[found["pair"].to_numpy(np.int64)] = found["n"]
-    return table.reshape(units.size, units.size)
+    return table.reshape(size, size)
+
+
+def count_company(coded: DataFrame, k: np.ndarray, classes: int) -> DataFrame:
+    """How often each class stands before and after each unit, for blocks of units: ``block``, ``data``."""
+    width = 2 * classes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((-(-len(k) // BLOCK) * BLOCK) * width, np.int64)
+        for row in rows_of(batches):
+            near = np.sort(np.concatenate([row * width + k[np.roll(row, 1)], row * width + classes + k[np.roll(row, -1)]]))
+            first = np.flatnonzero(np.diff(near, prepend=-1))
+            total[near[first]] += np.diff(first, append=len(near))
+        for block, part in enumerate(total.reshape(-1, BLOCK * width)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()])], ["block", "data"])
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BLOCK * width, np.int64)
+        for part in parts:
+            block = part.column("block")[0]
+            for data in part.column("data"):
+                total += np.frombuffer(data.as_py(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int32()), pa.array([total.tobytes()])], ["block", "data"])
+
+    schema = "block int, data binary"
+    return stored(coded.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema), "company")
+
+
+def class_steps(company: DataFrame, k: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other one, summed over the units of each class."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((classes, classes), np.int64)
+        for batch in batches:
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = k[block * BLOCK:(block + 1) * BLOCK]
+                after = np.frombuffer(data.as_py(), np.int64).reshape(BLOCK, 2, classes)[:len(own), 1]
+                np.add.at(total, own, after)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["data"])
+
+    parts = company.mapInArrow(add, "data binary").collect()
+    return sum((np.frombuffer(r.data, np.int64) for r in parts), np.zeros(classes ** 2, np.int64)).reshape(classes, classes)
+
+
+def move_all(company: DataFrame, k: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of each unit whose neighbours are most likely to be those of the unit; units never seen stay."""
+    classes = len(table)
+    after, before = table + 0.1, table.T + 0.1
+    company_of_class = np.log(np.hstack([before / before.sum(1, keepdims=True), after / after.sum(1, keepdims=True)]))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                near = np.frombuffer(data.as_py(), np.int64).reshape(BLOCK, 2 * classes)
+                seen = np.flatnonzero(near.any(1))
+                best = (near[seen] @ company_of_class.T).argmax(1)
+                yield pa.RecordBatch.from_arrays([pa.array(seen + block * BLOCK), pa.array(best)], ["unit", "k"])
+
+    moved = company.mapInArrow(choose, "unit long, k long").toPandas()
+    out = k.copy()
+    out[moved["unit"].to_numpy(np.int64)] = moved["k"]
+    return out
+
+
+def fit_of(table: np.ndarray) -> float:
+    """Log likelihood of the class steps for each word, but for the words' own counts, which no class changes."""
+    table = table.astype(float)
+    logs = [(x * np.log(np.maximum(x, 1))).sum() for x in (table, table.sum(0), table.sum(1))]
+    return (logs[0] - logs[1] - logs[2]) / max(table.sum(), 1)
 
 
 def exchange(pairs: np.ndarray, classes: int, rounds: int = 10) -> np.ndarray:
@@ -135,18 +238,33 @@ class ClassModel:
 
 
 def train(texts: DataFrame, text: str = "text", classes: int = 64, single: int = 1000,
-          frequent: int = 100_000) -> ClassModel:
+          frequent: int = 100_000, gain: float = 0.01) -> ClassModel:
     """Fit the model on all given texts; NULL ones count as empty.
 
-    ``single`` words are clustered on their own. The counts of the ``frequent``
-    most frequent words travel with the tasks, the others are joined.
+    The ``frequent`` most frequent words have classes of their own choice, ``single`` of them from the start; rounds
+    of moves go on while each adds ``gain`` or more to the log likelihood of a word. The counts of the frequent
+    words travel with the tasks, those of the others are joined.
     """
     counts = stored(count_words(texts, text), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()}
-    units = Units(list(top), single)
-    pairs = count_pairs(texts, text, units)
-    k = exchange(pairs, classes)
+    units = Units(list(top), frequent)
+    coded = code_texts(texts, text, units)
+    # At first only the most frequent words stand alone, all others with those of the same ending.
+    seeds = Units(list(top), single)
+    seed = np.array([seeds.of(w) for w in top] + list(range(len(seeds.number), seeds.size)), np.int64)
+    k = exchange(count_pairs(coded, seed, seeds.size), classes)[seed].astype(np.int64)
+    table, better = None, k
+    while True:
+        company = count_company(coded, better, classes)
+        steps = class_steps(company, better, classes)
+        if table is not None and fit_of(steps) < fit_of(table) + gain:
+            # The last moves did not pay; the better of both states stays.
+            if fit_of(steps) > fit_of(table):
+                table, k = steps, better
+            break
+        table, k = steps, better
+        better = move_all(company, k, table)
 
     @F.arrow_udf("int")
     def class_of(said: pa.Array) -> pa.Array:
@@ -155,8 +273,6 @@ def train(texts: DataFrame, text: str = "text", classes: int = 64, single: int =
     kinds = np.zeros(classes)
     for row in counts.groupBy(class_of("word").alias("k")).count().collect():
         kinds[row["k"]] = row["count"]
-    member = np.eye(classes)[k]
-    table = member.T @ pairs @ member
     single_step = (table.sum(0) + 1) / (table.sum() + classes)
     steps = (table + classes * single_step) / (table.sum(1, keepdims=True) + classes)
     # Within a class, a word seen c times has the share (c + 1) / (tokens + words + 1); one share is for new words.
@@ -175,21 +291,27 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text", name: str = "l
     """
     units, k, steps = model.units, model.classes, model.steps
     lookup = {w: (np.log10(n + 1), int(k[units.of(w)])) for w, n in model.frequent.items()}
-    fields = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("seen", pa.float64()), ("steps", pa.float64()),
-              ("rare", pa.list_(pa.string()))]
+    names = ["n_tokens", "n_known", "seen", "steps", "rare"]
+    kinds = pa.struct(list(zip(names, [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string())])))
+
+    def walk_some(texts: pa.Array) -> pa.Array:
+        at, words, sizes = coded_words(texts)
+        spelled = words.to_pylist()
+        found = [lookup.get(w) for w in spelled]
+        logs = np.array([x[0] if x else 0.0 for x in found])
+        path = np.array([x[1] if x else k[units.of(w)] for w, x in zip(spelled, found)])[at]
+        new = np.array([x is None for x in found])[at]
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        # The word before a text's first one is the end of the text before; the last end stands before the first text.
+        n_new = np.add.reduceat(new.astype(np.int64), starts)
+        rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_new)]), pa.int32()),
+                                        words.take(pa.array(at[new])).cast(pa.string()))
+        sums = [np.add.reduceat(x, starts) for x in (logs[at], steps[np.roll(path, 1), path])]
+        return pa.StructArray.from_arrays([pa.array(x) for x in (sizes.astype(np.int64), sizes - n_new, *sums)] + [rare], names)
 
     @F.arrow_udf("struct<n_tokens:long,n_known:long,seen:double,steps:double,rare:array<string>>")
     def walk(texts: pa.Array) -> pa.Array:
-        out = []
-        end = int(k[units.of(END)])
-        for one in texts:
-            said = tokens(one.as_py())
-            found = [lookup.get(w) for w in said]
-            rare = [w for w, x in zip(said, found) if x is None]
-            path = np.array([end] + [x[1] if x else k[units.of(w)] for w, x in zip(said, found)])
-            out.append({"n_tokens": len(said), "n_known": len(said) - len(rare), "seen": sum(x[0] for x in found if x),
-                        "steps": float(steps[path[:-1], path[1:]].sum()), "rare": rare})
-        return pa.array(out, pa.struct(fields))
+        return pa.concat_arrays([pa.array([], kinds), *map(walk_some, slices(texts))])
 
     row = free_name(docs, "_row")
     walked = stored(docs.withColumn(name, walk(F.col(text))).drop(text).withColumn(row, F.monotonically_increasing_id()),

@@ -203,3 +203,27 @@ def test_sampling_follows_the_weights(spark):
              .collect()]
     assert np.mean([a > b for a, b in noisy]) == pytest.approx(0.75, abs=0.03)
     assert resampling.resample(rows, 0.5, ["doc_id"]).filter("kept").count() == 1
+
+
+def test_score_is_that_of_the_class_steps(spark, odd):
+    """Every token's probability worked out one by one from the fitted classes and counts."""
+    texts = spark.createDataFrame([("the cat sat on the mat",), ("THE dog sat \n on a cat",), ("",), (None,), ("the the",)], "text string")
+    model = class_model.train(texts, classes=3, single=4, frequent=6)
+    counts = {r.word: r.n for r in model.counts.collect()}
+    rows = texts.union(odd.select("text")).withColumn("said", F.col("text"))
+    for row in class_model.score(rows, model).collect():
+        path = [class_model.END, *class_model.tokens(row.said)]
+        kinds = [model.classes[model.units.of(w)] for w in path]
+        total = sum(model.steps[a, b] + np.log10(counts.get(w, 0) + 1) for a, b, w in zip(kinds, kinds[1:], path[1:]))
+        assert row.lm.score == pytest.approx(total) and row.lm.n_tokens == len(path) - 1
+        assert row.lm.n_known == sum(w in counts for w in path[1:])
+
+
+def test_rounds_of_moves_give_each_word_the_class_of_its_company(spark):
+    """Two kinds of made-up words take turns; endings do not tell them apart."""
+    rng = np.random.default_rng(4)
+    one, two = [f"a{i}x" for i in range(40)], [f"b{i}x" for i in range(40)]
+    rows = [(" ".join(w for _ in range(20) for w in (rng.choice(one), rng.choice(two))),) for _ in range(200)]
+    model = class_model.train(spark.createDataFrame(rows, "text string"), classes=4, single=10)
+    kinds = [{int(model.classes[model.units.of(w)]) for w in words} for words in (one, two)]
+    assert not kinds[0] & kinds[1]
