@@ -43,12 +43,13 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return said.indices.to_numpy(), said.dictionary, pc.list_value_length(split).to_numpy()
 
 
-def slices(texts: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:
-    """Slices of about ``most`` bytes; no text is cut."""
+def slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
+    """Slices of about ``most`` bytes; no text is cut. Memory that a slice took is given back before the next."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def count_words(texts: DataFrame, text: str) -> DataFrame:

@@ -27,6 +27,7 @@ CHUNK = 16 << 20
 MOST_WORDS = (1 << 21) - 2
 # Windows are dealt over so many places, and these over the tasks.
 PLACES = 1 << 20
+WRITTEN = 50_000
 
 
 def split_words(texts: list[bytes]) -> pa.Array:
@@ -53,16 +54,20 @@ def windows(said: pa.Array, common: set[str]) -> Iterator[tuple[np.ndarray, np.n
         keys = np.sort(((lead * (pad + 1) + second) * (pad + 1) + third)[lead != pad])
         first = np.flatnonzero(np.diff(keys, prepend=-1))
         n = np.diff(first, append=len(keys))
-        keys, third = np.divmod(keys[first], pad + 1)
-        lead, second = np.divmod(keys, pad + 1)
         spelled = words.to_pylist()
         code = np.array([zlib.crc32(w.encode()) for w in spelled] + [0], np.int64)
         hot = np.array([w in common for w in spelled] + [False])
-        meet = code[lead] + np.where(hot[lead], 3 * code[second], 0)
-        meet = np.where(hot[lead] & hot[second], -1 - (meet + 5 * code[third]) % PLACES, meet % PLACES)
-        one, two, three = (words.take(pa.array(c, mask=c == pad)) for c in (lead, second, third))
-        both = pc.binary_join_element_wise(two, three, pa.scalar(" ", two.type))
-        yield meet, n, one, pc.coalesce(both, two, pa.scalar("", two.type))
+        found = keys[first]
+        del at, lead, second, third, keys, first, spelled
+        # Words take far more room than their numbers, so only some windows are spelled out at a time.
+        for i in range(0, len(found), WRITTEN):
+            keys, third = np.divmod(found[i:i + WRITTEN], pad + 1)
+            lead, second = np.divmod(keys, pad + 1)
+            meet = code[lead] + np.where(hot[lead], 3 * code[second], 0)
+            meet = np.where(hot[lead] & hot[second], -1 - (meet + 5 * code[third]) % PLACES, meet % PLACES)
+            one, two, three = (words.take(pa.array(c, mask=c == pad)) for c in (lead, second, third))
+            both = pc.binary_join_element_wise(two, three, pa.scalar(" ", two.type))
+            yield meet, n[i:i + WRITTEN], one, pc.coalesce(both, two, pa.scalar("", two.type))
 
 
 def count_windows(texts: DataFrame, common: set[str]) -> DataFrame:
@@ -74,6 +79,7 @@ def count_windows(texts: DataFrame, common: set[str]) -> DataFrame:
             for meet, n, first, rest in windows(split_words(held.pop(name)), common):
                 yield pa.RecordBatch.from_arrays([pa.array(meet), pa.array(n), pa.array([name] * len(n), pa.string()),
                                                   first.cast(pa.string()), rest.cast(pa.string())], names)
+            pa.default_memory_pool().release_unused()
 
         held: dict[str, list[bytes]] = {}
         length: dict[str, int] = {}

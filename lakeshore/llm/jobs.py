@@ -118,15 +118,19 @@ def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations.mine(spark.read.parquet(table_path(data_dir, "documents")))
 
 
-def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_job(spark: SparkSession, data_dir: str, max_texts: int = 30_000) -> DataFrame:
     """Score every document for toxicity.
 
     A third of the documents, chosen by a checksum of the id, is held out of
-    training so that the scores can be judged on it.
+    training so that the scores can be judged on it. The model is fitted on at most about
+    ``max_texts`` labelled documents; their ids and labels are few enough to go to every task.
     """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(data_dir, "labels")).filter("toxic is not null").select("doc_id", "toxic")
     held_out = crc_split(F.col("doc_id"), 3, 1)
-    model = toxicity.train(docs.filter(~held_out).join(labels, "doc_id"))
+    usable = labels.filter(~held_out)
+    share = min(1, max_texts / max(usable.count(), 1))
+    picked = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    model = toxicity.train(docs.join(F.broadcast(picked), "doc_id"), max_texts=max_texts)
     return toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
