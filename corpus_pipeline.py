@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import decontamination, language_id, near_duplicates, packing, secrets
-from lakeshore.llm.common import stored
+from lakeshore.llm.common import free_name, stored
 from lakeshore.session import table_path
 
 
@@ -29,14 +29,16 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that give away a benchmark item."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return decontamination.find_leaks(docs, items, "_leaks").filter(F.size("_leaks") == 0).select(docs.columns)
+    leaks = free_name(docs, "_leaks")
+    return decontamination.find_leaks(docs, items, leaks).filter(F.size(leaks) == 0).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the kind of secret in place of each secret; ``n_chars`` follows the new text."""
-    found = secrets.scan(docs, "_secrets")
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("_secrets")))
-    length = F.when(F.size("_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    spans = free_name(docs, "_secrets")
+    found = secrets.scan(docs, spans)
+    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col(spans)))
+    length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -15,6 +15,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 << 20
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def row_bytes(df: DataFrame) -> Column:
     """About how many bytes a row takes: the length of texts, 8 for a number, the JSON text of nested values."""
     sizes = [F.lit(0)]
@@ -124,6 +132,8 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", partition_
     The range assignment is checkpointed to the shared checkpoint folder, so
     both branches see one assignment even if a stage is recomputed (range
     bounds come from a sample and could differ between two computations).
+
+    A column named ``name`` is replaced, all others stay.
     """
     spark = df.sparkSession
     keys = [F.col(c) for c in partition_by]
@@ -132,20 +142,20 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", partition_
     # become thousands of near-empty partitions on a large cluster.
     ranged = df.repartitionByRange(num_partitions, *keys, *order) if num_partitions else \
         df.repartitionByRange(*keys, *order)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid", *partition_by).orderBy(*order)))
-    counts = ranged.groupBy("_pid", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    names = {c: f"_of_{c}" for c in ("_pid", *partition_by)}
+    pid, inside, rows, off = (free_name(df, n) for n in ("_pid", "_local", "_n", "_off"))
+    ranged = ranged.withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn(inside, F.rank().over(Window.partitionBy(pid, *partition_by).orderBy(*order)))
+    counts = ranged.groupBy(pid, *partition_by).agg(F.count(F.lit(1)).alias(rows))
+    before = Window.partitionBy(*partition_by).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    names = {c: free_name(df, f"_of_{c}") for c in (pid, *partition_by)}
     offsets = counts.select(*[F.col(c).alias(n) for c, n in names.items()],
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+                            F.coalesce(F.sum(rows).over(before), F.lit(0)).alias(off))
     if not partition_by:
         # One row per range partition: its size is bounded by the partition count.
         offsets = F.broadcast(offsets)
     # NULL partition keys are a group of their own, as in a window.
     joined = local.join(offsets, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()], "inner")
-    return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop(
-        "_pid", "_local", "_off", *names.values())
+    return joined.withColumn(name, (F.col(inside) + F.col(off)).cast("int")).drop(pid, inside, off, *names.values())
 
 
 def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:

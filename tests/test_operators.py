@@ -179,3 +179,11 @@ def test_one_frequent_value_fills_several_files(spark, scratch):
     cluster(rows, ["a", "b"], f"{scratch}/laid", num_partitions=8)
     sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/laid").groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
+def test_rank_keeps_columns_of_any_name(spark):
+    own = ["_pid", "_local", "_n", "_off", "_of_k"]
+    rows = spark.createDataFrame([("a", i, *range(5)) for i in (3, 1, 2)], ["k", "v", *own])
+    ranked = R.rank_rows(rows, [F.col("v").asc()], "rank", ["k"])
+    assert ranked.columns == [*rows.columns, "rank"]
+    assert sorted(tuple(r) for r in ranked.collect()) == [("a", i, *range(5), i) for i in (1, 2, 3)]
