@@ -314,15 +314,15 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text", name: str = "l
     def walk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([], kinds), *map(walk_some, slices(texts))])
 
-    row = free_name(docs, "_row")
+    row, known, more = (free_name(docs, n) for n in ("_row", "_known", "_seen"))
     walked = stored(docs.withColumn(name, walk(F.col(text))).drop(text).withColumn(row, F.monotonically_increasing_id()),
                     "walked")
     rare = walked.select(row, F.explode(f"{name}.rare").alias("word")).join(model.counts, "word")
-    rare = rare.groupBy(row).agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_seen"))
+    rare = rare.groupBy(row).agg(F.count(F.lit(1)).alias(known), F.sum(F.log10(F.col("n") + 1)).alias(more))
     lm = F.col(name)
-    seen = lm["seen"] + F.coalesce("_seen", F.lit(0.0))
+    seen = lm["seen"] + F.coalesce(more, F.lit(0.0))
     share = float(np.log10(model.tokens + model.distinct + 1))
-    result = F.struct(lm["n_tokens"].alias("n_tokens"), (lm["n_known"] + F.coalesce("_known", F.lit(0))).alias("n_known"),
+    result = F.struct(lm["n_tokens"].alias("n_tokens"), (lm["n_known"] + F.coalesce(known, F.lit(0))).alias("n_known"),
                       F.lit(model.tokens).cast("long").alias("train_tokens"),
                       (seen - lm["n_tokens"] * share).alias("base_score"), (seen + lm["steps"]).alias("score"))
-    return walked.join(rare, row, "left").withColumn(name, result).drop(row, "_known", "_seen")
+    return walked.join(rare, row, "left").withColumn(name, result).drop(row, known, more)

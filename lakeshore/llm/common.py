@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators.relational import free_name
 from lakeshore.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,14 +35,6 @@ def worker_state(key: Any, make: Callable[[], Any]) -> Any:
     return state[key]
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores in front until no column of ``df`` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def crc_split(key: Column, parts: int, part: int) -> Column:
     """Whether crc32 of the key's text leaves remainder ``part``; a NULL key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts == part
@@ -53,20 +46,18 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str, rows_per
     The rows of a group are dealt over hash buckets of about ``rows_per_bucket``
     rows. Each bucket is numbered on its own and starts where the buckets
     before it end. Rows that tie on every column of ``order`` get different
-    numbers in any order.
+    numbers in any order. A column named ``name`` is replaced, all others stay.
     """
     buckets = max(16, -(-df.count() // rows_per_bucket))
     # The group is part of the hash: small groups then spread over all buckets' tasks.
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
-    sizes = dealt.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(F.col(group).alias("_group"), F.col("_bucket").alias("_at"),
-                          F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    local = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
-    numbered = dealt.withColumn("_local", local)
-    return (numbered.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_at")))
-            .withColumn(name, F.col("_start") + F.col("_local") - 1)
-            .drop("_bucket", "_local", "_group", "_at", "_start"))
+    bucket, local, of, at, start = (free_name(df, n) for n in ("_bucket", "_local", "_group", "_at", "_start"))
+    dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    sizes = dealt.groupBy(F.col(group).alias(of), F.col(bucket).alias(at)).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy(of).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(of, at, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(start))
+    numbered = dealt.withColumn(local, F.row_number().over(Window.partitionBy(group, bucket).orderBy(*order)))
+    return (numbered.join(starts, F.col(group).eqNullSafe(F.col(of)) & (F.col(bucket) == F.col(at)))
+            .withColumn(name, F.col(start) + F.col(local) - 1).drop(bucket, local, of, at, start))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -76,6 +67,9 @@ def connected(links: DataFrame) -> DataFrame:
     neighbour to its larger neighbours, then to its smaller ones. Only links
     are shuffled, never a whole group, and ids without a link are left out.
     Returns ``id`` and ``root``.
+
+    The smallest neighbours are stored before they are joined. Spark then knows their
+    size, and can split an id with very many links over several tasks.
     """
     spark = links.sparkSession
     current = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -83,10 +77,10 @@ def connected(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = current.union(current.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = stored(large.filter("a != b").distinct(), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
                                               .alias("a"), F.col("m").alias("b"))
         current = stored(small.filter("a != b").distinct(), "links")

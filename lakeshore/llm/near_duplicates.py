@@ -21,6 +21,8 @@ from lakeshore.llm.common import connected, free_name, stored, worker_state
 # bands with probability 1 - (1 - 0.85 ** 8) ** 40, which is 0.999997.
 BANDS, ROWS = 40, 8
 UNIVERSE = 1 << 20
+# Comparing all pairs of this many blocks costs about as much as comparing the documents of each band.
+WIDE = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,7 +119,8 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle:
     Equal sets are one node of the graph, so thousands of exact copies cost as
     much as one. Candidates first form clusters by shared bands. A cluster with
     more than ``task_shingles`` shingles is cut into blocks, and each pair of
-    blocks is a task of its own.
+    blocks is a task of its own. In a cluster of more than ``WIDE`` blocks, such as
+    pages of one template, only documents that share a band are compared.
     """
     @F.arrow_udf("struct<n:long,node:binary,bands:array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -139,14 +142,15 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle:
                                 "bands", "n"), "nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
     centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    near = banded.join(centres.filter("centre != last").select("band", "centre"), "band")
+    centres = stored(centres.filter("centre != last").select("band", "centre"), "centres")
+    near = stored(banded.join(centres, "band"), "near")
     clusters = connected(near.select(F.col("node").alias("a"), F.col("centre").alias("b")))
-    links = confirmed_links(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), nodes, clusters,
+    links = confirmed_links(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), nodes, near, clusters,
                             shingle, percent, task_shingles)
     roots = connected(links)
     placed = nodes.join(roots, nodes["node"] == roots["id"], "left").select(
         "node", F.coalesce("root", "node").alias("root"), "first_doc")
-    smallest = placed.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    smallest = stored(placed.groupBy("root").agg(F.min("first_doc").alias("component_id")), "smallest")
     placed = placed.join(smallest, "root").select("node", "component_id")
     return (sketches.join(placed, "node", "left")
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc")).otherwise(F.col("component_id")))
@@ -154,19 +158,37 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle:
                     F.col("doc").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def confirmed_links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, shingle: int, percent: int,
+def in_blocks(members: DataFrame, task_shingles: int) -> DataFrame:
+    """Add the number of ``blocks`` of each row's ``cluster`` and the ``block`` that its node is in."""
+    sizes = stored(members.groupBy("cluster").agg(F.ceil(F.sum("n") / task_shingles).cast("int").alias("blocks")), "sizes")
+    return members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+
+
+def confirmed_links(docs: DataFrame, nodes: DataFrame, near: DataFrame, clusters: DataFrame, shingle: int, percent: int,
                     task_shingles: int) -> DataFrame:
-    """Links ``a``, ``b`` between nodes that exact comparison confirms inside each cluster."""
-    members = nodes.join(clusters.union(clusters.select("root", "root").distinct()), nodes["node"] == F.col("id"))
-    members = members.select("node", "first_doc", "copy", "n", F.col("root").alias("cluster"))
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n") / task_shingles).cast("int").alias("blocks"))
-    members = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    """Links ``a``, ``b`` between nodes that exact comparison confirms inside each cluster.
+
+    ``near`` has the bands that several nodes share. They take the place of a cluster of more than ``WIDE`` blocks;
+    of bands with the same nodes, one is enough.
+    """
+    ids = clusters.union(clusters.select("root", "root").distinct())
+    members = stored(nodes.join(ids, nodes["node"] == F.col("id")).select(
+        "node", "first_doc", "copy", "n", F.col("root").alias("cluster")), "members")
+    whole = stored(in_blocks(members, task_shingles), "blocks")
+    wide = near.join(whole.filter(F.col("blocks") > WIDE).select("node", "n"), "node")
+    held = wide.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
+    bands_kept = stored(held.groupBy("size", "sum").agg(F.min("band").alias("band")).select("band"), "bands")
+    shared = wide.join(bands_kept, "band").select("node", "n", F.col("band").cast("string").cast("binary").alias("cluster"))
+    places = whole.filter(F.col("blocks") <= WIDE).select("node", "cluster", "blocks", "block").union(
+        in_blocks(shared, task_shingles).select("node", "cluster", "blocks", "block"))
     # With one block, this is the pair (0, 0) alone.
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
     texts = docs.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary"))))
     same = (texts["copy"] == members["copy"]) & texts["doc"].eqNullSafe(members["first_doc"])
-    tasks = texts.join(members, same).select("cluster", "node", "text", F.explode(pairs).alias("pair"))
+    # Rows that repeat both id and text are one text here.
+    texts = texts.join(members, same).select("node", "text").dropDuplicates(["node"])
+    tasks = texts.join(places, "node").select("cluster", "node", "text", F.explode(pairs).alias("pair"))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = dict(zip(table["node"].to_pylist(), table["text"].to_pylist()))

@@ -142,7 +142,8 @@ def scan(docs: DataFrame, name: str = "secrets", text: str = "text",
 
     A span has ``start`` and ``end`` in characters (the end is exclusive), the
     ``kind`` and its ``rank`` among the rules. A NULL or empty text has none. Spans of
-    one kind do not overlap; spans of different kinds may.
+    one kind do not overlap; spans of different kinds may. A column named ``name`` is
+    replaced, all others stay.
     """
     key, flags = free_name(docs, "_key"), free_name(docs, "_flags")
     keyed = docs.withColumn(key, F.xxhash64(text))
@@ -151,8 +152,9 @@ def scan(docs: DataFrame, name: str = "secrets", text: str = "text",
     checks = {r.kind: F.col(text).rlike(r.pattern) for r in rules}
     if may is not None:
         kinds = [c.removeprefix("may_") for c in may.columns[1:]]
-        may = may.select(F.col("key").alias("_found"), F.struct(*may.columns[1:]).alias(flags))
-        keyed = keyed.join(may, keyed[key] == may["_found"], "left").drop("_found")
+        # Stored, so that Spark knows its size and can split a text with very many copies over several tasks.
+        may = stored(may.select(F.col("key").alias(key), F.struct(*may.columns[1:]).alias(flags)), "candidates")
+        keyed = keyed.join(may, key, "left")
         checks |= {kind: F.coalesce(F.col(f"{flags}.may_{kind}"), F.lit(False)) for kind in kinds}
     none = F.array().cast(f"array<{SPAN}>")
     found = [F.when(checks[r.kind], _spans(F.col(text), r, i)).otherwise(none) for i, r in enumerate(rules)]

@@ -38,11 +38,15 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     Of equal payloads of at least ``least_bytes``, the largest page_id has the
     response; rows that repeat this id are responses too. Shorter payloads never
     refer to another page. A NULL page counts as empty, a NULL id is never the largest.
+
+    What the copies refer to is stored before the join. Spark then knows its size, and can
+    split a page with very many copies over several tasks.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     firsts = (hashed.filter(F.length("payload") >= least_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    firsts = stored(firsts, "firsts")
     other = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     return hashed.join(firsts, "digest", "left").withColumn("refers_to", other).drop("first")
 

@@ -7,8 +7,9 @@ ODD = [(1, None), (2, ""), (3, " \n\t"), (None, "a text without an id"), (4, "tw
 
 @pytest.fixture(scope="session")
 def odd(spark):
-    schema = "doc_id long, text string, lang string, _key int, _row int, _bucket int, kept int"
-    return spark.createDataFrame([(i, t, None, 1, 2, 3, 4) for i, t in ODD], schema)
+    own = ["_key", "_row", "_bucket", "_local", "_group", "_at", "_start", "_found", "_known", "_seen", "_pid", "_off", "kept"]
+    schema = "doc_id long, text string, lang string, " + ", ".join(f"{c} int" for c in own)
+    return spark.createDataFrame([(i, t, None, *range(len(own))) for i, t in ODD], schema)
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.llm import class_model, near_duplicates, packing, resampling, sharding, warc
-from lakeshore.llm.common import connected
+from lakeshore.llm.common import connected, number_rows
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -29,7 +29,7 @@ def brute_groups(rows, size, percent):
     return {i: min(rows[k][0] for k in range(len(rows)) if root[k] == root[n]) for n, (i, _) in enumerate(rows)}
 
 
-@pytest.mark.parametrize("task_shingles", [1_000_000, 700])
+@pytest.mark.parametrize("task_shingles", [1_000_000, 700, 90])
 def test_groups_match_all_pairs(spark, task_shingles):
     rng = np.random.default_rng(3)
     rows = []
@@ -66,6 +66,13 @@ def test_connected_chain(spark):
     assert {r.root for r in connected(links.filter("a != 20")).collect()} == {0, 21}
 
 
+def test_rows_are_numbered_next_to_all_other_columns(odd):
+    numbered = number_rows(odd, "lang", ["doc_id", "text"], "slot", rows_per_bucket=1)
+    assert numbered.columns == [*odd.columns, "slot"]
+    assert sorted(r.slot for r in numbered.collect()) == list(range(odd.count()))
+    assert numbered.drop("slot").exceptAll(odd).count() == 0
+
+
 def check_packing(rows, size):
     sequences = {}
     for r in rows:
