@@ -131,6 +131,13 @@ def test_shards_are_even_and_numbered(spark, none):
     assert sharding.assign(empty, ["lang"], "size", 4, ["doc_id"]).count() == 0
 
 
+def test_thousands_of_shards_are_filled_evenly(spark):
+    # A third of the rows agree on both columns.
+    docs = spark.range(48_000).selectExpr("id doc_id", "if(id % 3 = 0, 0, id % 7) kind", "if(id % 3 = 0, 0, id % 1009) len", "5L size")
+    found = sharding.assign(docs, ["kind", "len"], "size", 2000, ["doc_id"]).groupBy("shard").count().collect()
+    assert {r.shard for r in found} == set(range(2000)) and {r["count"] for r in found} == {24}
+
+
 def test_archives_return_what_was_written(spark, scratch):
     # Payloads that hold gzip's first bytes and WARC's own text, made up to mislead the reader.
     tricky = "WARC/1.1\r\n\r\n\x1f\x08 " + "".join(map(chr, range(32, 900)))
