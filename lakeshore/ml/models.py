@@ -9,6 +9,7 @@ numeric feature gets a NULL prediction.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 NUMERIC_FEATURES = ["trip_distance", "pickup_hour", "pickup_day", "pickup_day_month", "pickup_minute",
                     "pickup_week", "pickup_month", "RatecodeID"]
 LABEL = "duration"
+# A forest keeps every feature of a training row at hand, over 1 KB with one place for each zone.
+ROWS_PER_TASK = 100_000
 
 
 def linear(max_iter: int = 100, reg: float = 0.0, l1_ratio: float = 0.0) -> LinearRegression:
@@ -51,13 +54,29 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(LABEL).cast("double"))
 
 
+def in_even_parts(rows: DataFrame, most: int) -> DataFrame:
+    """Deal rows over partitions of about ``most`` rows; up to ``most`` rows in all stay as they are.
+
+    Equal tables give equal partitions in equal order, whatever files they are read from.
+    """
+    parts = math.ceil(rows.count() / most)
+    if parts <= 1:
+        return rows
+    parts = max(parts, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def fit(train: DataFrame, regressor) -> PipelineModel:
     """Fit the pipeline on training rows with every feature present.
 
     The regressors persist their own training instances for their passes over
-    the rows, so the input is not cached here.
+    the rows, so the input is not cached here. A forest's instances are many times
+    larger than the rows in their files, so its tasks get a limited number of rows.
     """
-    rows = with_label(train).dropna(subset=NUMERIC_FEATURES + ["PULocationID", "label"])
+    needed = NUMERIC_FEATURES + ["PULocationID", "label"]
+    rows = with_label(train).dropna(subset=needed)
+    if isinstance(regressor, RandomForestRegressor):
+        rows = in_even_parts(rows.select(needed), ROWS_PER_TASK)
     return duration_pipeline(regressor).fit(rows)
 
 

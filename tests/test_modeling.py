@@ -71,6 +71,16 @@ def test_forest_is_repeatable_and_in_range(spark, split_rows):
     assert a.filter((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
 
 
+def test_forest_tasks_get_a_limited_number_of_rows(spark, split_rows, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(models, "duration_pipeline", lambda regressor: type("Seen", (), {"fit": lambda self, rows: fitted.append(rows)})())
+    models.fit(split_rows[0].coalesce(1), models.forest(30, 3))
+    sizes = [r["count"] for r in fitted[0].groupBy(F.spark_partition_id()).count().collect()]
+    complete = split_rows[0].dropna(subset=models.NUMERIC_FEATURES + ["PULocationID", "duration"]).count()
+    assert sum(sizes) == complete and max(sizes) < 1000 < complete
+
+
 def test_save_reload_scores_the_same(spark, split_rows, scratch):
     train, test = split_rows
     model = models.fit(train, models.linear(100))
