@@ -81,6 +81,13 @@ def test_forest_tasks_get_a_limited_number_of_rows(spark, split_rows, monkeypatc
     assert sum(sizes) == complete and max(sizes) < 1000 < complete
 
 
+def test_large_forest_does_not_depend_on_files(spark, split_rows, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 500)
+    train, test = split_rows
+    one, other = (models.score(models.fit(rows, models.forest(5, 3)), test) for rows in (train.coalesce(1), train.repartition(7)))
+    assert one.exceptAll(other).count() == 0
+
+
 def test_save_reload_scores_the_same(spark, split_rows, scratch):
     train, test = split_rows
     model = models.fit(train, models.linear(100))
