@@ -7,6 +7,7 @@ from collections.abc import Callable
 from types import ModuleType
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,28 @@ def worker_state(key: Any, make: Callable[[], Any]) -> Any:
     return state[key]
 
 
+def sieve(hashes: DataFrame, column: str, most_bits: int = 1 << 28) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that all given 64-bit hashes pass and that few others do, to drop rows before a join shuffles them.
+
+    It has one bit for each remainder of a hash, 16 to 32 times as many as hashes. With more than
+    ``most_bits`` it would not fit every task; then more others pass, which the join still drops.
+    """
+    size = min(most_bits, max(1 << 15, 1 << (16 * hashes.count()).bit_length()))
+    place = F.col(column).bitwiseAND(F.lit(size - 1))
+    parts = hashes.groupBy(F.shiftright(place, 15).alias("part")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    bits = bits.reshape(-1)
+
+    def passes(values: np.ndarray) -> np.ndarray:
+        at = values & (size - 1)
+        return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+    return passes
+
+
 def crc_split(key: Column, parts: int, part: int) -> Column:
     """Whether crc32 of the key's text leaves remainder ``part``; a NULL key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts == part

@@ -9,13 +9,15 @@ sets, and confirmed links join them into groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lakeshore.llm.common import connected, free_name, stored, worker_state
+from lakeshore.llm.common import connected, free_name, sieve, stored, worker_state
 
 # Two documents with 85 % of their shingles in common agree on all 8 rows of at least one of 40
 # bands with probability 1 - (1 - 0.85 ** 8) ** 40, which is 0.999997.
@@ -140,7 +142,7 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle:
         F.first("n").alias("n"))
     nodes = stored(nodes.select("node", F.col("first.doc").alias("first_doc"), F.col("first.copy").alias("copy"),
                                 "bands", "n"), "nodes")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    banded = nodes.select("node", F.explode(shared_bands(nodes)("bands")).alias("band"))
     centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
     centres = stored(centres.filter("centre != last").select("band", "centre"), "centres")
     near = stored(banded.join(centres, "band"), "near")
@@ -158,6 +160,24 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle:
                     F.col("doc").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def shared_bands(nodes: DataFrame) -> Callable[[str], Column]:
+    """A function that keeps of each node's bands those that other nodes have too, and a few others.
+
+    Most bands belong to one node alone. Only their hashes are shuffled, once and without the nodes.
+    """
+    bands_of = nodes.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("nodes"))
+    passes = sieve(stored(bands_of.filter("nodes > 1").select("band"), "shared"), "band")
+
+    @F.arrow_udf("array<long>")
+    def keep(found: pa.Array) -> pa.Array:
+        values = found.flatten().to_numpy()
+        kept = passes(values)
+        ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(found.value_lengths().fill_null(0).to_numpy())])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept], pa.int64()))
+
+    return keep
+
+
 def in_blocks(members: DataFrame, task_shingles: int) -> DataFrame:
     """Add the number of ``blocks`` of each row's ``cluster`` and the ``block`` that its node is in."""
     sizes = stored(members.groupBy("cluster").agg(F.ceil(F.sum("n") / task_shingles).cast("int").alias("blocks")), "sizes")
@@ -184,7 +204,14 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, near: DataFrame, clusters
     # With one block, this is the pair (0, 0) alone.
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    texts = docs.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary"))))
+    # Most documents are like no other; their texts stay where they are.
+    passes = sieve(members.select(F.xxhash64("copy").alias("hash")), "hash")
+
+    @F.arrow_udf("boolean")
+    def may_match(hashes: pa.Array) -> pa.Array:
+        return pa.array(passes(hashes.to_numpy()))
+
+    texts = docs.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary")))).filter(may_match(F.xxhash64("copy")))
     same = (texts["copy"] == members["copy"]) & texts["doc"].eqNullSafe(members["first_doc"])
     # Rows that repeat both id and text are one text here.
     texts = texts.join(members, same).select("node", "text").dropDuplicates(["node"])

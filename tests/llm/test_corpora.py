@@ -61,6 +61,16 @@ def test_one_row_of_each_group_is_kept(spark):
     assert sorted((r.doc_id or 0, r.text[:1]) for r in kept) == [(0, "b"), (2, ""), (2, "a"), (2, "c")]
 
 
+def test_only_bands_of_several_nodes_are_shuffled_with_them(spark):
+    own = [(i, [i * 7919 * 10 ** 9 + j for j in range(3)] + [-5 - i // 2]) for i in range(1000)]
+    nodes = spark.createDataFrame([*own, (1000, None), (1001, [])], "node long, bands array<long>")
+    rows = nodes.select("node", near_duplicates.shared_bands(nodes)("bands").alias("kept")).collect()
+    kept = {r.node: r.kept for r in rows}
+    assert all(-5 - i // 2 in kept[i] and set(kept[i]) <= set(bands) for i, bands in own)
+    assert sum(len(kept[i]) - 1 for i, _ in own) < 300
+    assert not kept[1000] and not kept[1001]
+
+
 def test_connected_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in connected(links.filter("a != 20")).collect()} == {0, 21}
