@@ -116,25 +116,34 @@ def count_pairs(coded: DataFrame, seed: np.ndarray, size: int) -> np.ndarray:
 
 
 def count_company(coded: DataFrame, k: np.ndarray, classes: int) -> DataFrame:
-    """How often each class stands before and after each unit, for blocks of units: ``block``, ``data``."""
+    """How often each class stands before and after each unit, for blocks of units: ``block``, ``data``.
+
+    Tasks send only the places of a block that they counted something for, and the counts.
+    """
     width = 2 * classes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((-(-len(k) // BLOCK) * BLOCK) * width, np.int64)
+        total = np.zeros((-(-len(k) // BLOCK), BLOCK * width), np.uint32)
+        flat = total.reshape(-1)
         for row in rows_of(batches):
-            near = np.sort(np.concatenate([row * width + k[np.roll(row, 1)], row * width + classes + k[np.roll(row, -1)]]))
-            first = np.flatnonzero(np.diff(near, prepend=-1))
-            total[near[first]] += np.diff(first, append=len(near))
-        for block, part in enumerate(total.reshape(-1, BLOCK * width)):
-            if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()])], ["block", "data"])
+            for step, start in ((1, 0), (-1, classes)):
+                near = row * width + (start + k[np.roll(row, step)])
+                near.sort()
+                first = np.flatnonzero(np.diff(near, prepend=-1))
+                flat[near[first]] += np.diff(first, append=len(near)).astype(np.uint32)
+        for block, part in enumerate(total):
+            places = np.flatnonzero(part)
+            if len(places):
+                data = np.stack([places.astype(np.uint32), part[places]]).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data])], ["block", "data"])
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BLOCK * width, np.int64)
         for part in parts:
             block = part.column("block")[0]
             for data in part.column("data"):
-                total += np.frombuffer(data.as_py(), np.int64)
+                places, counts = np.frombuffer(data.as_py(), np.uint32).reshape(2, -1)
+                total[places] += counts
         yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int32()), pa.array([total.tobytes()])], ["block", "data"])
 
     schema = "block int, data binary"

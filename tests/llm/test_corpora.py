@@ -198,6 +198,25 @@ def likelihood(pairs, k, classes):
     return logs[0] - logs[1] - logs[2]
 
 
+def test_company_is_that_of_a_plain_count(spark):
+    texts = [[3, 1, 3, 0], [2000, 0], [0], [1, 2000, 1, 0]]
+    k, classes = np.arange(2001) % 4, 4
+    rows = [(bytearray(np.array(sum(part, []), np.int32).tobytes()),) for part in (texts[:2], texts[2:])]
+    company = class_model.count_company(spark.createDataFrame(rows, "data binary"), k, classes)
+    found = {r.block: np.frombuffer(r.data, np.int64).reshape(-1, 2, classes) for r in company.collect()}
+    expected = {b: np.zeros((class_model.BLOCK, 2, classes), np.int64) for b in (0, 1)}
+    for text in texts:
+        for before, unit, after in zip([0, *text], text, [*text[1:], None]):
+            expected[unit // class_model.BLOCK][unit % class_model.BLOCK, 0, k[before]] += 1
+            if after is not None:
+                expected[unit // class_model.BLOCK][unit % class_model.BLOCK, 1, k[after]] += 1
+    for part in (texts[:2], texts[2:]):
+        # After an end comes the next text of the same row, after the last one the first.
+        for text in [*part[1:], part[0]]:
+            expected[0][0, 1, k[text[0]]] += 1
+    assert found.keys() == expected.keys() and all((found[b] == expected[b]).all() for b in found)
+
+
 def test_exchange_ends_where_no_single_move_helps():
     rng = np.random.default_rng(7)
     pairs = rng.poisson(rng.choice([0.2, 9], (12, 12))).astype(float)
