@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from types import ModuleType
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import free_name
 from lakeshore.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows that travel to a Python worker at once; whole texts are much larger than the rows that Spark's default is made for.
+BATCH = 1000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,9 +26,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that every node can read, so a lost
     executor costs no more than its own tasks.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    with small_batches(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send at most ``BATCH`` rows to Python workers at once in the jobs that start here; the session's own limit comes back."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    if 0 < before <= BATCH:
+        yield
+        return
+    spark.conf.set(name, BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def worker_state(key: Any, make: Callable[[], Any]) -> Any:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.common import number_rows, stored, worker_state
 
-CHUNKS = 1_000_000
+# Stretches of text whose ids a worker remembers, about 50 MB of them.
+CHUNKS = 250_000
 MARKS = ".,!"
 END = b"\0\0\0\0"
 

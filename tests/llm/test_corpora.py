@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.llm import class_model, near_duplicates, packing, resampling, sharding, warc
-from lakeshore.llm.common import connected, number_rows
+from lakeshore.llm.common import connected, number_rows, stored
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -109,6 +110,26 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, odd, none):
     assert packing.pack(none, TOKENIZER).count() == 0
 
 
+def test_tokenizer_forgets_words_before_they_fill_the_memory():
+    tokens = packing.TokenBytes(TOKENIZER)
+    texts = [" ".join(f"n{i}" for i in range(start, start + 100_000)) for start in (0, 100_000, 200_000)]
+    first = [tokens.encode(t) for t in texts]
+    assert len(tokens) <= 250_000
+    assert tokens.encode(texts[0]) == first[0]
+
+
+def test_texts_reach_workers_in_small_batches(spark):
+    @F.arrow_udf("int")
+    def rows_at_once(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int32())
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    rows = stored(spark.range(5000).coalesce(1).select(rows_at_once(F.col("id").cast("string")).alias("n")), "batches")
+    assert rows.agg(F.max("n"), F.count("n")).first() == (1000, 5000)
+    assert spark.conf.get(name) == before
+
+
 def test_words_of_any_latin_letter_have_the_ids_of_the_tokenizer():
     tokens = packing.TokenBytes(TOKENIZER)
     words = ["nº", "mª", "µm,", "Nº."] + [w for c in map(chr, range(0x100)) if c.isalpha() for w in (c, f"n{c}", f"{c}m")]
