@@ -27,6 +27,8 @@ END = ""
 ENDINGS = 256
 # Words whose neighbours are added up in one task.
 BLOCK = 1024
+# Bytes of text that are coded at once, where smaller slices make no more rows to add up.
+SLICE = 1 << 20
 
 
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -85,7 +87,7 @@ def code_texts(texts: DataFrame, text: str, units: Units) -> DataFrame:
     """All texts as numbers of units, written once for the passes that follow: many texts in each ``data``."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), SLICE):
                 at, words, _ = coded_words(part)
                 row = np.array([units.of(w) for w in words.to_pylist()], np.int32)[at]
                 yield pa.RecordBatch.from_arrays([pa.array([row.tobytes()], pa.binary())], ["data"])
@@ -300,28 +302,26 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text", name: str = "l
     words, so nothing that grows with the corpus is held in a task.
     """
     units, k, steps = model.units, model.classes, model.steps
-    lookup = {w: (np.log10(n + 1), int(k[units.of(w)])) for w, n in model.frequent.items()}
+    # The frequent words are the first units.
+    logs_of = np.append(np.log10([model.frequent[w] + 1 for w in units.number]), np.zeros(ENDINGS))
     names = ["n_tokens", "n_known", "seen", "steps", "rare"]
     kinds = pa.struct(list(zip(names, [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string())])))
 
     def walk_some(texts: pa.Array) -> pa.Array:
         at, words, sizes = coded_words(texts)
-        spelled = words.to_pylist()
-        found = [lookup.get(w) for w in spelled]
-        logs = np.array([x[0] if x else 0.0 for x in found])
-        path = np.array([x[1] if x else k[units.of(w)] for w, x in zip(spelled, found)])[at]
-        new = np.array([x is None for x in found])[at]
+        unit = np.array([units.of(w) for w in words.to_pylist()])[at]
+        path, new = k[unit], unit >= len(units.number)
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         # The word before a text's first one is the end of the text before; the last end stands before the first text.
         n_new = np.add.reduceat(new.astype(np.int64), starts)
         rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_new)]), pa.int32()),
                                         words.take(pa.array(at[new])).cast(pa.string()))
-        sums = [np.add.reduceat(x, starts) for x in (logs[at], steps[np.roll(path, 1), path])]
+        sums = [np.add.reduceat(x, starts) for x in (logs_of[unit], steps[np.roll(path, 1), path])]
         return pa.StructArray.from_arrays([pa.array(x) for x in (sizes.astype(np.int64), sizes - n_new, *sums)] + [rare], names)
 
     @F.arrow_udf("struct<n_tokens:long,n_known:long,seen:double,steps:double,rare:array<string>>")
     def walk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], kinds), *map(walk_some, slices(texts))])
+        return pa.concat_arrays([pa.array([], kinds), *map(walk_some, slices(texts, SLICE))])
 
     row, known, more = (free_name(docs, n) for n in ("_row", "_known", "_seen"))
     walked = stored(docs.withColumn(name, walk(F.col(text))).drop(text).withColumn(row, F.monotonically_increasing_id()),

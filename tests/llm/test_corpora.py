@@ -219,6 +219,13 @@ def likelihood(pairs, k, classes):
     return logs[0] - logs[1] - logs[2]
 
 
+def test_texts_are_coded_in_small_parts(spark):
+    texts = spark.createDataFrame([("a b " * 5000,)] * 200, "text string").coalesce(1)
+    coded = class_model.code_texts(texts, "text", class_model.Units(["a", "b"], 2))
+    sizes = coded.agg(F.max(F.length("data")), F.sum(F.length("data"))).first()
+    assert sizes[0] < 3 << 20 and sizes[1] == 4 * 200 * 10_001
+
+
 def test_company_is_that_of_a_plain_count(spark):
     texts = [[3, 1, 3, 0], [2000, 0], [0], [1, 2000, 1, 0]]
     k, classes = np.arange(2001) % 4, 4
