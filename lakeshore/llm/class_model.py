@@ -11,13 +11,14 @@ Rare words share classes by their last letters, so that words never seen have a
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.common import free_name, stored
@@ -27,6 +28,8 @@ END = ""
 ENDINGS = 256
 # Words whose neighbours are added up in one task.
 BLOCK = 1024
+# Counted places that travel in one row; larger rows would take much memory where Spark reads many of them at once.
+PLACES = 8192
 # Bytes of text that are coded at once, where smaller slices make no more rows to add up.
 SLICE = 1 << 20
 
@@ -95,6 +98,21 @@ def code_texts(texts: DataFrame, text: str, units: Units) -> DataFrame:
     return stored(texts.select(text).mapInArrow(code, "data binary"), "coded")
 
 
+@contextmanager
+def light_batches(spark: SparkSession, most: int = 4 << 20) -> Iterator[None]:
+    """Send about ``most`` bytes to Python workers at once in the jobs that start here; coded texts are few, large rows."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for data in batch.column(0):
@@ -111,16 +129,24 @@ def count_pairs(coded: DataFrame, seed: np.ndarray, size: int) -> np.ndarray:
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
-    found = coded.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    with light_batches(coded.sparkSession):
+        found = coded.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(size ** 2)
     table[found["pair"].to_numpy(np.int64)] = found["n"]
     return table.reshape(size, size)
 
 
-def count_company(coded: DataFrame, k: np.ndarray, classes: int) -> DataFrame:
+def block_row(block: int, near: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([near.tobytes()])], ["block", "data"])
+
+
+def count_company(coded: DataFrame, k: np.ndarray, classes: int, use: Callable[[int, np.ndarray], pa.RecordBatch] = block_row,
+                  schema: str = "block int, data binary") -> DataFrame:
     """How often each class stands before and after each unit, for blocks of units: ``block``, ``data``.
 
-    Tasks send only the places of a block that they counted something for, and the counts.
+    Tasks send only the places of a block that they counted something for, and the counts. ``use`` makes the rows
+    from a block's number and its table, one row for each unit, in the task that adds the table up. What needs less than the
+    whole table is best worked out there: a table takes 1 MB with 64 classes, however few words the texts have.
     """
     width = 2 * classes
 
@@ -135,9 +161,9 @@ def count_company(coded: DataFrame, k: np.ndarray, classes: int) -> DataFrame:
                 flat[near[first]] += np.diff(first, append=len(near)).astype(np.uint32)
         for block, part in enumerate(total):
             places = np.flatnonzero(part)
-            if len(places):
-                data = np.stack([places.astype(np.uint32), part[places]]).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data])], ["block", "data"])
+            some = [places[i:i + PLACES] for i in range(0, len(places), PLACES)]
+            data = [np.stack([x.astype(np.uint32), part[x]]).tobytes() for x in some]
+            yield pa.RecordBatch.from_arrays([pa.array([block] * len(data), pa.int32()), pa.array(data, pa.binary())], ["block", "data"])
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BLOCK * width, np.int64)
@@ -146,42 +172,23 @@ def count_company(coded: DataFrame, k: np.ndarray, classes: int) -> DataFrame:
             for data in part.column("data"):
                 places, counts = np.frombuffer(data.as_py(), np.uint32).reshape(2, -1)
                 total[places] += counts
-        yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int32()), pa.array([total.tobytes()])], ["block", "data"])
+        yield use(block.as_py(), total.reshape(BLOCK, width))
 
-    schema = "block int, data binary"
-    return stored(coded.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema), "company")
+    return coded.mapInArrow(count, "block int, data binary").groupBy("block").applyInArrow(add, schema)
 
 
-def class_steps(company: DataFrame, k: np.ndarray, classes: int) -> np.ndarray:
-    """How often each class follows each other one, summed over the units of each class."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((classes, classes), np.int64)
-        for batch in batches:
-            for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = k[block * BLOCK:(block + 1) * BLOCK]
-                after = np.frombuffer(data.as_py(), np.int64).reshape(BLOCK, 2, classes)[:len(own), 1]
-                np.add.at(total, own, after)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["data"])
-
-    parts = company.mapInArrow(add, "data binary").collect()
-    return sum((np.frombuffer(r.data, np.int64) for r in parts), np.zeros(classes ** 2, np.int64)).reshape(classes, classes)
-
-
-def move_all(company: DataFrame, k: np.ndarray, table: np.ndarray) -> np.ndarray:
+def move_all(coded: DataFrame, k: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The class of each unit whose neighbours are most likely to be those of the unit; units never seen stay."""
-    classes = len(table)
     after, before = table + 0.1, table.T + 0.1
     company_of_class = np.log(np.hstack([before / before.sum(1, keepdims=True), after / after.sum(1, keepdims=True)]))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                near = np.frombuffer(data.as_py(), np.int64).reshape(BLOCK, 2 * classes)
-                seen = np.flatnonzero(near.any(1))
-                best = (near[seen] @ company_of_class.T).argmax(1)
-                yield pa.RecordBatch.from_arrays([pa.array(seen + block * BLOCK), pa.array(best)], ["unit", "k"])
+    def choose(block: int, near: np.ndarray) -> pa.RecordBatch:
+        seen = np.flatnonzero(near.any(1))
+        best = (near[seen] @ company_of_class.T).argmax(1)
+        return pa.RecordBatch.from_arrays([pa.array(seen + block * BLOCK), pa.array(best)], ["unit", "k"])
 
-    moved = company.mapInArrow(choose, "unit long, k long").toPandas()
+    with light_batches(coded.sparkSession):
+        moved = count_company(coded, k, len(table), choose, "unit long, k long").toPandas()
     out = k.copy()
     out[moved["unit"].to_numpy(np.int64)] = moved["k"]
     return out
@@ -268,15 +275,14 @@ def train(texts: DataFrame, text: str = "text", classes: int = 64, single: int =
     k = exchange(count_pairs(coded, seed, seeds.size), classes)[seed].astype(np.int64)
     table, better = None, k
     while True:
-        company = count_company(coded, better, classes)
-        steps = class_steps(company, better, classes)
+        steps = count_pairs(coded, better, classes)
         if table is not None and fit_of(steps) < fit_of(table) + gain:
             # The last moves did not pay; the better of both states stays.
             if fit_of(steps) > fit_of(table):
                 table, k = steps, better
             break
         table, k = steps, better
-        better = move_all(company, k, table)
+        better = move_all(coded, k, table)
 
     @F.arrow_udf("int")
     def class_of(said: pa.Array) -> pa.Array:

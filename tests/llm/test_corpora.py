@@ -245,6 +245,33 @@ def test_company_is_that_of_a_plain_count(spark):
     assert found.keys() == expected.keys() and all((found[b] == expected[b]).all() for b in found)
 
 
+def test_few_words_leave_no_large_rows(spark, monkeypatch):
+    """A table of all classes around a block of words takes 1 MB, even if almost all of it is empty."""
+    kept = []
+    monkeypatch.setattr(class_model, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    class_model.train(spark.createDataFrame([("a b a c",), ("b a",)], "text string"))
+    assert max(df.agg(F.max(F.length("data"))).first()[0] for df in kept if "data" in df.columns) < 1000
+
+
+def test_large_rows_travel_in_light_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    rows = spark.range(0, 24, 1, 1).selectExpr("cast(repeat('x', 700000) as binary) as data")
+    with class_model.light_batches(spark):
+        assert max(r.n for r in rows.mapInArrow(sizes, "n long").collect()) < 8
+    assert [r.n for r in rows.mapInArrow(sizes, "n long").collect()] == [24]
+
+
+def test_company_sent_in_many_rows_is_the_same(spark, monkeypatch):
+    units = np.random.default_rng(3).integers(0, 50, 400, np.int32)
+    coded = spark.createDataFrame([(bytearray(units.tobytes()),)], "data binary")
+    whole = class_model.count_company(coded, np.arange(50) % 8, 8).collect()
+    monkeypatch.setattr(class_model, "PLACES", 7)
+    assert class_model.count_company(coded, np.arange(50) % 8, 8).collect() == whole
+
+
 def test_exchange_ends_where_no_single_move_helps():
     rng = np.random.default_rng(7)
     pairs = rng.poisson(rng.choice([0.2, 9], (12, 12))).astype(float)
