@@ -106,28 +106,24 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str, rows_per
 def connected(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each id, for links given as columns ``a`` and ``b``.
 
-    Alternates two steps until nothing changes: each id passes its smallest
-    neighbour to its larger neighbours, then to its smaller ones. Only links
-    are shuffled, never a whole group, and ids without a link are left out.
-    Returns ``id`` and ``root``.
+    Alternates two steps until each id is linked with its group's smallest id alone:
+    each id passes its smallest neighbour to its larger neighbours, then to its smaller
+    ones. Only links are shuffled, never a whole group, and ids without a link are left
+    out. Returns ``id`` and ``root``.
 
     The smallest neighbours are stored before they are joined. Spark then knows their
     size, and can split an id with very many links over several tasks.
     """
-    spark = links.sparkSession
     current = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .distinct(), "links")
-    state = None
     while True:
         both = current.union(current.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("b").alias("links")), "least")
+        if not least.agg(F.bool_or(F.expr("m < a and links > 1"))).first()[0]:
+            return current.select(F.col("a").alias("id"), F.col("b").alias("root"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = stored(large.filter("a != b").distinct(), "links")
         least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
                                               .alias("a"), F.col("m").alias("b"))
         current = stored(small.filter("a != b").distinct(), "links")
-        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return current.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        state = now

@@ -195,27 +195,28 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, near: DataFrame, clusters
     members = stored(nodes.join(ids, nodes["node"] == F.col("id")).select(
         "node", "first_doc", "copy", "n", F.col("root").alias("cluster")), "members")
     whole = stored(in_blocks(members, task_shingles), "blocks")
-    wide = near.join(whole.filter(F.col("blocks") > WIDE).select("node", "n"), "node")
+    # Often there are none. As they are stored first, Spark knows that and leaves all bands where they are.
+    many = stored(whole.filter(F.col("blocks") > WIDE).select("node", "copy", "n"), "many")
+    wide = near.join(many, "node")
     held = wide.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
     bands_kept = stored(held.groupBy("size", "sum").agg(F.min("band").alias("band")).select("band"), "bands")
-    shared = wide.join(bands_kept, "band").select("node", "n", F.col("band").cast("string").cast("binary").alias("cluster"))
-    places = whole.filter(F.col("blocks") <= WIDE).select("node", "cluster", "blocks", "block").union(
-        in_blocks(shared, task_shingles).select("node", "cluster", "blocks", "block"))
+    shared = wide.join(bands_kept, "band").select("node", "copy", "n", F.col("band").cast("string").cast("binary").alias("cluster"))
+    place = ["copy", "node", "cluster", "blocks", "block"]
+    places = whole.filter(F.col("blocks") <= WIDE).select(place).union(in_blocks(shared, task_shingles).select(place))
     # With one block, this is the pair (0, 0) alone.
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    # Most documents are like no other; their texts stay where they are.
-    passes = sieve(members.select(F.xxhash64("copy").alias("hash")), "hash")
+    # Most documents are like no other, and of exact copies the first is enough; all other texts stay where they are.
+    passes = sieve(members.select(F.xxhash64("first_doc", "copy").alias("hash")), "hash")
 
     @F.arrow_udf("boolean")
     def may_match(hashes: pa.Array) -> pa.Array:
         return pa.array(passes(hashes.to_numpy()))
 
-    texts = docs.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary")))).filter(may_match(F.xxhash64("copy")))
-    same = (texts["copy"] == members["copy"]) & texts["doc"].eqNullSafe(members["first_doc"])
-    # Rows that repeat both id and text are one text here.
-    texts = texts.join(members, same).select("node", "text").dropDuplicates(["node"])
-    tasks = texts.join(places, "node").select("cluster", "node", "text", F.explode(pairs).alias("pair"))
+    texts = docs.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary")))).filter(may_match(F.xxhash64("doc", "copy")))
+    # Rows that repeat both id and text are one text here. The join needs no other shuffle than this grouping.
+    texts = texts.groupBy("copy").agg(F.first("text").alias("text"))
+    tasks = texts.join(places, "copy").select("cluster", "node", "text", F.explode(pairs).alias("pair"))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = dict(zip(table["node"].to_pylist(), table["text"].to_pylist()))

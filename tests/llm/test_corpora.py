@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -10,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.llm import class_model, near_duplicates, packing, resampling, sharding, warc
+from lakeshore.llm import class_model, common, near_duplicates, packing, resampling, sharding, warc
 from lakeshore.llm.common import connected, number_rows, stored
+from tests.test_plans import plan_of
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -72,11 +74,36 @@ def test_only_bands_of_several_nodes_are_shuffled_with_them(spark):
     assert not kept[1000] and not kept[1001]
 
 
+def test_texts_are_shuffled_twice(spark, monkeypatch):
+    links, confirmed = [], near_duplicates.confirmed_links
+    monkeypatch.setattr(near_duplicates, "confirmed_links", lambda *args: links.append(confirmed(*args)) or links[0])
+    words = [f"w{i}" for i in range(60)]
+    # Repeated rows, an exact copy, a text that differs in case alone, and near copies, one without an id.
+    rows = [(i, " ".join(words)) for i in (4, 4, 3)] + [(2, " ".join(words).upper()), (5, " ".join(words[1:])), (None, " ".join(words[:-1]))]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        plan = plan_of(links[0])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == 6 and {r.component_id for r in found} == {2}
+    # Once to be joined with the groups of candidates, and once to be compared in them.
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\b(?:text|first)#", plan)) == 2
+
+
 def test_connected_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in connected(links.filter("a != 20")).collect()} == {0, 21}
 
 
+def test_connected_groups_are_looked_at_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(common, "stored", lambda df, name: written.append(name) or stored(df, name))
+    stars = spark.createDataFrame([(3, 1), (1, 4), (3, 1), (9, 2), (5, 5), (None, 1)], "a long, b long")
+    assert sorted(connected(stars).collect()) == [(3, 1), (4, 1), (9, 2)]
+    assert written == ["links", "least"]
+
+
 def test_rows_are_numbered_next_to_all_other_columns(odd):
     numbered = number_rows(odd, "lang", ["doc_id", "text"], "slot", rows_per_bucket=1)
     assert numbered.columns == [*odd.columns, "slot"]
