op1_language_id: look up each distinct run of bytes once

Symptom: Identifying languages took 206 CPU seconds for each GB of documents, most of them in Python.
Evidence: Profiled on 35 MB of text, 60 % of the time went into a binary search in the context trees for every byte, although 93 % of the four-byte runs in a slice repeat others; a running sum over all bytes took a sixth.
Fix: Arrow's dictionary encoding finds the distinct runs, only these are looked up, and each text's bits are summed directly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 488 -> 322 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2287 -> 1018 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 268 -> 249 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -110,15 +110,17 @@ class ContextTrees:
         data, ends = _flat(texts)
         total = np.zeros((len(texts), len(self.langs)))
         for first in range(0, max(len(data) - ORDER, 0), POSITIONS):
-            grams = _windows(data[first:first + POSITIONS + ORDER])
-            bits = self.cost(grams)
-            last = first + len(grams)
+            windows = pa.array(_windows(data[first:first + POSITIONS + ORDER])).dictionary_encode()
+            # A text repeats most of its windows, and each distinct one is looked up once.
+            bits = self.cost(windows.dictionary.to_numpy()).take(windows.indices.to_numpy(), 0)
+            last = first + len(bits)
             # Windows that run over a text's end belong to no text.
             a, b = np.searchsorted(ends, first, "right") - 1, np.searchsorted(ends, last, "left")
             begin = np.clip(ends[a:b], first, last) - first
             stop = np.clip(ends[a + 1:b + 1] - ORDER, first, last) - first
-            sums = np.vstack([np.zeros(len(self.langs)), np.cumsum(bits, 0, dtype=np.float64)])
-            total[a:b] += np.where((stop > begin)[:, None], sums[np.maximum(stop, begin)] - sums[begin], 0)
+            edges = np.column_stack([begin, stop]).ravel()
+            sums = np.add.reduceat(bits, edges[edges < len(bits)], 0, dtype=np.float64)[::2]
+            total[a:b] += np.where((stop > begin)[:, None], sums, 0)
         return total
 
 
